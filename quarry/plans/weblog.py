@@ -236,7 +236,7 @@ def write_day(df: DataFrame, table: str, day: str) -> None:
 def run_access_log_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every line; rejected lines go to a quarantine with a reason and
     the counts of accepted and rejected lines are recorded."""
-    out = job_folder(spark, "access_log_extract")
+    out = job_folder(spark, "access_log_extract", folder)
     parsed = parse_access_log(read_table(spark, folder, "access_log"))
     tagged = parsed.withColumn("outcome", F.coalesce("reject_reason", F.lit("ok")))
     # One scan writes accepted rows and the quarantine side by side.
@@ -249,7 +249,7 @@ def run_access_log_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_access_log_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean content visits; rejected rows are written with their reason."""
-    out = job_folder(spark, "access_log_clean")
+    out = job_folder(spark, "access_log_clean", folder)
     parsed = extract_access_log(read_table(spark, folder, "access_log"))
     tagged = (clean_visits(parsed, read_table(spark, folder, "ip_ranges"))
               .withColumn("outcome", F.coalesce("reject_reason", F.lit("ok"))))
@@ -297,7 +297,7 @@ def run_content_key_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_visitor_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the ip -> visitor_id dimension table and returns the facts."""
-    out = job_folder(spark, "visitor_dimension")
+    out = job_folder(spark, "visitor_dimension", folder)
     dim, facts = visitor_dimension(load_visits(spark, folder))
     dim.write.mode("overwrite").parquet(f"{out}/dimension")
     stored = spark.read.parquet(f"{out}/dimension")
@@ -309,7 +309,7 @@ def run_visitor_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def run_route_access_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """One Parquet folder per route (``route=<name>``); a rerun replaces the
     whole output. Returns rows written and distinct days per route."""
-    out = f"{job_folder(spark, 'route_access_by_type')}/routes"
+    out = f"{job_folder(spark, 'route_access_by_type', folder)}/routes"
     route_of(load_visits(spark, folder)).write.mode("overwrite").partitionBy("route").parquet(out)
     return (spark.read.parquet(out).groupBy("route")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("day").alias("days")))
@@ -329,7 +329,7 @@ def archive_old_days(spark: SparkSession, table: str, archive: str, live: str,
 
 
 def run_archive_old_days(spark: SparkSession, folder: str, cutoff: str = "20261101") -> DataFrame:
-    root = job_folder(spark, "archive_old_days")
+    root = job_folder(spark, "archive_old_days", folder)
     table, archive, live = f"{root}/visits", f"{root}/archive", f"{root}/live"
     load_visits(spark, folder).write.mode("overwrite").partitionBy("day").parquet(table)
     archive_old_days(spark, table, archive, live, cutoff)
@@ -363,4 +363,4 @@ def daily_weblog_job(spark: SparkSession, lines: DataFrame, ip_ranges: DataFrame
 def run_daily_weblog_job(spark: SparkSession, folder: str, day: str = "20261103") -> DataFrame:
     return daily_weblog_job(spark, read_table(spark, folder, "access_log"),
                             read_table(spark, folder, "ip_ranges"),
-                            job_folder(spark, "daily_weblog_job"), day)
+                            job_folder(spark, "daily_weblog_job", folder), day)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,7 +52,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A stable folder for ``job`` whose contents persist across runs
-    (tables that reruns replace in place, stream checkpoints)."""
-    return f"{storage_root(spark)}/quarry/{job}/current"
+def job_folder(spark: SparkSession, job: str, source: str = "") -> str:
+    """A stable folder for ``job`` over input ``source`` whose contents
+    persist across runs (tables that reruns replace in place, stream
+    checkpoints). Different inputs get different folders, so a stream
+    checkpoint never mixes two sources."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/quarry/{job}/{tag}"

@@ -23,6 +23,19 @@ def _prep(df: DataFrame, split: Column) -> DataFrame:
     return df.withColumn("_split", split)
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, parts: Sequence[str],
+               how: str = "inner") -> DataFrame:
+    """Join a per-(key, split) summary back to the rows; null keys match
+    null keys, so rows with a null key are scanned like any other key."""
+    renamed = summary.select(*[F.col(c).alias(f"_r_{c}") if c in parts else F.col(c)
+                               for c in summary.columns])
+    cond = None
+    for c in parts:
+        term = rows[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return rows.join(renamed, cond, how).drop(*[f"_r_{c}" for c in parts])
+
+
 def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                     split: Column, name: str = "pos") -> DataFrame:
     """1-based position of each row within ``keys`` along ``order``."""
@@ -34,8 +47,7 @@ def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLi
         *parts,
         F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy("_split")
                                     .rowsBetween(*_BEFORE)), F.lit(0)).alias("_offset"))
-    return (d.withColumn("_local", local)
-            .join(offsets, parts)
+    return (_join_back(d.withColumn("_local", local), offsets, parts)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_split", "_local", "_offset"))
 
@@ -55,8 +67,7 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
         *parts,
         F.coalesce(F.sum("_s").over(Window.partitionBy(*keys).orderBy("_split")
                                     .rowsBetween(*_BEFORE)), F.lit(0)).alias("_offset"))
-    return (d.withColumn("_local", local)
-            .join(offsets, parts)
+    return (_join_back(d.withColumn("_local", local), offsets, parts)
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_split", "_local", "_offset", "_v"))
 
@@ -78,7 +89,6 @@ def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *parts,
         F.last("_tail", ignorenulls=True).over(
             Window.partitionBy(*keys).orderBy("_split").rowsBetween(*_BEFORE)).alias("_carry"))
-    return (d.withColumn("_local", local)
-            .join(carried, parts, "left")
+    return (_join_back(d.withColumn("_local", local), carried, parts, "left")
             .withColumn(name, F.coalesce("_local", "_carry"))
             .drop("_split", "_local", "_carry", "_v"))

@@ -22,3 +22,12 @@ def parse_local(text: Column, pattern: str, offset: str) -> Column:
     ``+0800``) to an instant; null when it is not a valid time."""
     return F.try_to_timestamp(F.concat(text, F.lit(" " + offset)),
                               F.lit(pattern + " Z"))
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Epoch microseconds of a zone-less (wall-clock) timestamp read as UTC,
+    computed from its fields so the session time zone plays no part."""
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (days * 86_400_000_000 + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+            + (seconds * 1_000_000).cast("long"))

@@ -47,9 +47,14 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the folder layout and of the state kept in it; a change to a
+# job's stored state bumps it so no run resumes from incompatible state.
+LAYOUT = "v1"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
-    return f"{storage_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+    return f"{storage_root(spark)}/quarry/{LAYOUT}/runs/{job}/{uuid.uuid4().hex}"
 
 
 def job_folder(spark: SparkSession, job: str, source: str = "") -> str:
@@ -58,4 +63,4 @@ def job_folder(spark: SparkSession, job: str, source: str = "") -> str:
     checkpoints). Different inputs get different folders, so a stream
     checkpoint never mixes two sources."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/quarry/{job}/{tag}"
+    return f"{storage_root(spark)}/quarry/{LAYOUT}/{job}/{tag}"

@@ -56,11 +56,12 @@ def compact(spark: SparkSession, table: str, target: str, keys: Sequence[str],
 
 
 def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str,
-                        name: str | None = None) -> StreamingQuery:
+                        name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Process everything available now through ``batch_fn`` and stop. A
     later call with the same checkpoint resumes after the last committed
     batch."""
-    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(batch_fn).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()

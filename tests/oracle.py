@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -34,6 +35,10 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 

@@ -9,7 +9,7 @@ before the shuffle, and writes replace whole day partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.net import ipv4_number, url_host
 from quarry.functions.timefmt import local_day
@@ -38,30 +38,27 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     null when it parsed and otherwise ``short`` (under 12 tokens),
     ``bad_time`` or ``bad_traffic``.
     """
-    tok = F.split(F.col("line"), " ", -1)
-    t3, t4 = F.get(tok, 3), F.get(tok, 4)
+    tok = F.col("_tok")
+    t3, t4, t9 = F.get(tok, 3), F.get(tok, 4), F.get(tok, 9)
     stamp = F.when(t3.startswith("[") & t4.endswith("]"),
-                   F.concat(F.substring(t3, 2, 1 << 20), F.lit(" "),
-                            F.expr("substring(t4, 1, length(t4) - 1)")))
-    digits = F.get(tok, 9)
-    traffic = F.when(digits.rlike(r"^[0-9]+$"), F.expr("try_cast(t9 as bigint)"))
-    return (lines
-            .select("line", "source_file", tok.alias("_tok"))
-            .withColumn("t4", F.get("_tok", 4))
-            .withColumn("t9", F.get("_tok", 9))
-            .select(
-                F.get("_tok", 0).alias("ip"),
-                F.try_to_timestamp(stamp, F.lit(TIME_PATTERN)).alias("ts"),
-                F.regexp_replace(F.get("_tok", 11), '"', "").alias("url"),
-                traffic.alias("traffic"),
-                "source_file",
-                "line",
-                F.size("_tok").alias("_n"))
+                   F.concat(F.substring(t3, 2, 64), F.lit(" "), F.substring_index(t4, "]", 1)))
+    traffic = F.when(t9.rlike(r"^[0-9]{1,18}$"), t9.cast("long"))
+    # The typed fields are built once per line as one struct and expanded
+    # with inline: filters on them then stay above the expansion instead of
+    # being pushed into the scan with the line split repeated per reference.
+    fields = F.struct(
+        F.get(tok, 0).alias("ip"),
+        F.try_to_timestamp(stamp, F.lit(TIME_PATTERN)).alias("ts"),
+        F.translate(F.get(tok, 11), '"', "").alias("url"),
+        traffic.alias("traffic"),
+        F.size(tok).alias("_n"))
+    return (lines.select("line", "source_file", F.split(F.col("line"), " ", -1).alias("_tok"))
+            .select("line", "source_file", F.inline(F.array(fields)))
             .withColumn("reject_reason",
                         F.when(F.col("_n") < 12, "short")
                         .when(F.col("ts").isNull(), "bad_time")
                         .when(F.col("traffic").isNull(), "bad_traffic"))
-            .drop("_n"))
+            .select("ip", "ts", "url", "traffic", "source_file", "line", "reject_reason"))
 
 
 def extract_access_log(lines: DataFrame) -> DataFrame:
@@ -92,22 +89,23 @@ def clean_visits(parsed: DataFrame, ip_ranges: DataFrame, site: str = SITE) -> D
     ``not_site``, ``query_string``, ``bad_path`` or ``bad_id``. ``day`` is the
     ``yyyyMMdd`` of the visit on the servers' +08:00 clock.
     """
-    rest = F.when(F.col("url").startswith(site), F.expr(f"substring(url, {len(site) + 1})"))
-    segs = F.split(F.col("_rest"), "/", -1)
-    two = F.size(segs) == 2
-    id_text = F.get(segs, 1)
-    cms_id = F.when(id_text.rlike(r"^[0-9]+$"), F.expr("try_cast(get(split(_rest, '/', -1), 1) as bigint)"))
-    out = (parsed
-           .withColumn("_rest", rest)
-           .withColumn("cms_type", F.when(F.size(segs) == 1, F.lit("")).when(two, F.get(segs, 0)))
-           .withColumn("cms_id", F.when(F.size(segs) == 1, F.lit(0).cast("long")).when(two, cms_id))
-           .withColumn("reject_reason",
-                       F.when(F.col("_rest").isNull(), "not_site")
-                       .when(F.col("_rest").contains("?"), "query_string")
-                       .when(F.size(segs) > 2, "bad_path")
-                       .when(F.col("cms_id").isNull(), "bad_id"))
-           .withColumn("day", local_day(F.col("ts"), LOG_OFFSET_HOURS))
-           .drop("_rest"))
+    rest = F.col("_rest")
+    one = ~rest.contains("/")
+    second = F.substring_index(rest, "/", -1)
+    cms_id = F.when(one, F.lit(0).cast("long")).when(second.rlike(r"^[0-9]{1,18}$"), second.cast("long"))
+    reason = (F.when(rest.isNull(), "not_site")
+              .when(rest.contains("?"), "query_string")
+              .when(rest.rlike("^[^/]*/[^/]*/"), "bad_path")
+              .when(cms_id.isNull(), "bad_id"))
+    # As in parsing, the derived fields are one struct expanded with inline,
+    # so the accepted-rows filter does not re-derive them from the raw line.
+    derived = F.struct(F.when(one, F.lit("")).otherwise(F.substring_index(rest, "/", 1)).alias("cms_type"),
+                       cms_id.alias("cms_id"), reason.alias("reject_reason"),
+                       local_day(F.col("ts"), LOG_OFFSET_HOURS).alias("day"))
+    base = [c for c in parsed.columns if c not in ("cms_type", "cms_id", "reject_reason", "day")]
+    out = (parsed.withColumn("_rest", F.when(F.col("url").startswith(site),
+                                             F.substring(F.col("url"), len(site) + 1, 1 << 30)))
+           .select(*base, F.inline(F.array(derived))))
     return with_region(out, ip_ranges)
 
 

@@ -28,30 +28,26 @@ def parse_clicks(records: DataFrame) -> DataFrame:
     line and otherwise ``short``, ``bad_time``, ``bad_request`` or
     ``bad_status``. ``course_id`` is null for paths that are not course
     pages (``/class/<id>.html`` with a non-zero id)."""
-    fields = F.split(F.col("value").cast("string"), "\t", -1)
-    path = F.get(F.split(F.get(fields, 2), " ", -1), 1)
-    status = F.get(fields, 3)
-    course = F.expr(f"try_cast(regexp_extract(_path, '{COURSE_PATH}', 1) as bigint)")
+    f = F.col("_f")
+    path = F.get(F.split(F.get(f, 2), " ", -1), 1)
+    status = F.get(f, 3)
+    course = F.regexp_extract(path, COURSE_PATH, 1).cast("long")
+    ts = parse_local(F.get(f, 1), CLICK_TIME_PATTERN, CLICK_OFFSET)
+    # One struct per record, expanded with inline, so filters on the typed
+    # fields stay above the expansion and the line is split once.
+    typed = F.struct(
+        F.get(f, 0).alias("ip"), ts.alias("ts"),
+        F.when(path.rlike(COURSE_PATH) & (course != 0), course).alias("course_id"),
+        F.when(status.rlike(r"^-?[0-9]{1,9}$"), status.cast("int")).alias("status_code"),
+        F.get(f, 4).alias("referrer"), path.alias("path"),
+        local_day(ts, CLICK_OFFSET_HOURS).alias("day"),
+        F.when(F.size(f) < 5, "short").when(ts.isNull(), "bad_time")
+        .when(path.isNull() | (path == ""), "bad_request")
+        .when(F.when(status.rlike(r"^-?[0-9]{1,9}$"), status).isNull(), "bad_status").alias("reject_reason"))
     return (records
-            .withColumn("_f", fields)
-            .withColumn("_path", path)
-            .select(
-                "partition", "offset", "timestamp",
-                F.col("value").cast("string").alias("value"),
-                F.get("_f", 0).alias("ip"),
-                parse_local(F.get("_f", 1), CLICK_TIME_PATTERN, CLICK_OFFSET).alias("ts"),
-                F.when(F.col("_path").rlike(COURSE_PATH) & (course != 0), course).alias("course_id"),
-                F.when(status.rlike(r"^-?[0-9]{1,9}$"), status.cast("int")).alias("status_code"),
-                F.get("_f", 4).alias("referrer"),
-                F.col("_path").alias("path"),
-                F.size("_f").alias("_n"))
-            .withColumn("day", local_day(F.col("ts"), CLICK_OFFSET_HOURS))
-            .withColumn("reject_reason",
-                        F.when(F.col("_n") < 5, "short")
-                        .when(F.col("ts").isNull(), "bad_time")
-                        .when(F.col("path").isNull() | (F.col("path") == ""), "bad_request")
-                        .when(F.col("status_code").isNull(), "bad_status"))
-            .drop("_n"))
+            .select("partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
+            .withColumn("_f", F.split(F.col("value"), "\t", -1))
+            .select("partition", "offset", "timestamp", "value", F.inline(F.array(typed))))
 
 
 def clean_clicks(records: DataFrame) -> DataFrame:

@@ -266,18 +266,24 @@ def run_allocate_claims(spark: SparkSession, folder: str) -> DataFrame:
     return claims
 
 
+def _claims(requests: DataFrame, templates: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Allocated claims, checkpointed: several later steps read them, and the
+    allocation (with its ordered scans) then runs once."""
+    return allocate_claims(requests, templates, tokens).checkpoint()
+
+
 def run_redeem_passes(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the updated pass table as a new snapshot."""
     requests, _, templates, tokens = _inputs(spark, folder)
-    claims = allocate_claims(requests, templates, tokens)
-    out = redeem_passes(claims, requests)
+    claims = _claims(requests, templates, tokens)
+    out = redeem_passes(claims, requests).checkpoint()
     pass_table(claims, out).write.mode("overwrite").parquet(run_folder(spark, "passes"))
     return out
 
 
 def run_wallet(spark: SparkSession, folder: str) -> DataFrame:
     requests, merchants, templates, tokens = _inputs(spark, folder)
-    claims = allocate_claims(requests, templates, tokens)
+    claims = _claims(requests, templates, tokens)
     return wallet(pass_table(claims, redeem_passes(claims, requests)), templates, merchants)
 
 
@@ -302,7 +308,7 @@ def run_validate_merchants(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_coupon_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     requests, _, templates, tokens = _inputs(spark, folder)
-    claims = allocate_claims(requests, templates, tokens)
+    claims = _claims(requests, templates, tokens)
     return daily_activity(claims, redeem_passes(claims, requests, with_ts=True), templates)
 
 

@@ -195,8 +195,8 @@ def run_house_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the merged listings as a new snapshot folder (never over the
     table being read) and returns it."""
     house, events = read_table(spark, folder, "house"), read_table(spark, folder, "house_events")
-    changes = apply_status_changes(house, events)
-    views = viewing_views(viewing_segments(house, events)[0])
+    changes = apply_status_changes(house, events).checkpoint()
+    views = viewing_views(viewing_segments(house, events)[0]).checkpoint()
     out = run_folder(spark, "house_snapshot")
     house_snapshot(house, changes, views).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

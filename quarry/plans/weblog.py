@@ -15,6 +15,7 @@ from quarry.functions.net import ipv4_number, url_host
 from quarry.functions.timefmt import local_day
 from quarry.operators.ranges import range_join
 from quarry.operators.ranking import global_positions, rank_within, top_k_per_group
+from quarry.operators.skew import salted_distinct_count
 from quarry.session import job_folder
 from quarry.sources.tables import read_table
 
@@ -199,6 +200,15 @@ def content_key_skew(visits: DataFrame) -> DataFrame:
                          (F.col("visits") / total).alias("share"), "rank")
 
 
+def content_visitors(visits: DataFrame) -> DataFrame:
+    """Visits and exact distinct visitors per content key. Distinct
+    addresses are counted in slices salted by the address, so the hot video
+    (a tenth of all lines) is split over many tasks."""
+    counts = visits.groupBy("cms_type", "cms_id").agg(F.count(F.lit(1)).alias("visits"))
+    distinct = salted_distinct_count(visits, ["cms_type", "cms_id"], "ip", name="visitors")
+    return counts.join(distinct, ["cms_type", "cms_id"]).select("cms_type", "cms_id", "visits", "visitors")
+
+
 def visitor_dimension(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Gap-free surrogate ids for distinct addresses (ascending text order),
     and visits per (visitor, content) using them. Visits are aggregated per
@@ -293,6 +303,10 @@ def run_content_key_skew(spark: SparkSession, folder: str) -> DataFrame:
     return content_key_skew(load_visits(spark, folder))
 
 
+def run_content_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return content_visitors(load_visits(spark, folder))
+
+
 def run_visitor_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the ip -> visitor_id dimension table and returns the facts."""
     out = job_folder(spark, "visitor_dimension", folder)

@@ -113,3 +113,6 @@ SELECT CASE WHEN day < '20261101' THEN 'archive' ELSE 'live' END AS location, da
 FROM visits GROUP BY 1, 2"""
 
 DAILY_WEBLOG_JOB_SQL = "WITH " + VISITS_CTE + " SELECT * FROM visits WHERE day = '20261103'"
+
+CONTENT_VISITORS_SQL = "WITH " + VISITS_CTE + """
+SELECT cms_type, cms_id, count(*) AS visits, count(DISTINCT ip) AS visitors FROM visits GROUP BY cms_type, cms_id"""

@@ -20,6 +20,7 @@ CASES = [
     (W.run_route_access_by_type, S.ROUTE_ACCESS_BY_TYPE_SQL),
     (W.run_archive_old_days, S.ARCHIVE_OLD_DAYS_SQL),
     (W.run_daily_weblog_job, S.DAILY_WEBLOG_JOB_SQL),
+    (W.run_content_visitors, S.CONTENT_VISITORS_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ template takes a large share of all requests).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.timefmt import utc_date
 from quarry.operators.scan import keyed_positions, last_before, prefix_sum
@@ -108,8 +108,10 @@ def allocate_claims(requests: DataFrame, templates: DataFrame, tokens: DataFrame
     c = (c.withColumn("granted", F.coalesce(granted, F.lit(False)))
          .withColumn("reason", reason)
          .withColumn("remaining", F.when(F.col("limit") >= 0, F.col("limit") - grants_after)))
-    numbered = (tokens.select("template_id", "token").distinct()
-                .withColumn("_n", F.row_number().over(Window.partitionBy("template_id").orderBy("token"))))
+    # Tokens numbered in ascending order per template; split by the first
+    # character so a template with very many tokens is spread over tasks.
+    numbered = keyed_positions(tokens.select("template_id", "token").distinct(), ["template_id"],
+                               ["token"], F.substring("token", 1, 1), "_n")
     c = c.join(numbered, ["template_id", "_n"], "left").withColumn(
         "token", F.when(F.col("granted") & F.col("has_token"), F.col("token")))
     return c.select("request_id", "user_id", "template_id", "ts", "granted", "reason", "token",

@@ -31,3 +31,10 @@ def wall_clock_micros(ts: Column) -> Column:
     seconds = F.extract(F.lit("SECOND"), ts)
     return (days * 86_400_000_000 + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
             + (seconds * 1_000_000).cast("long"))
+
+
+def utc_instant(text: str) -> Column:
+    """The instant of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` read on the
+    UTC clock, whatever the session time zone."""
+    stamp = text if len(text) > 10 else f"{text} 00:00:00"
+    return F.to_timestamp(F.lit(f"{stamp} +0000"), "yyyy-MM-dd HH:mm:ss Z")

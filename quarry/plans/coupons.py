@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.functions.timefmt import utc_date
+from quarry.functions.timefmt import utc_date, utc_instant
 from quarry.operators.scan import keyed_positions, last_before, prefix_sum
 from quarry.operators.sizing import broadcast_if_small
 from quarry.session import job_folder, run_folder
@@ -173,23 +173,28 @@ def wallet(passes: DataFrame, templates: DataFrame, merchants: DataFrame) -> Dat
 
 def available_coupons(requests: DataFrame, templates: DataFrame, claims: DataFrame,
                       as_of: str) -> DataFrame:
-    """For users active on the day of ``as_of``, templates active that day
+    """For users active on the day of ``as_of``, templates valid that day
     with stock left (grants before ``as_of``) that they have not been
-    granted before ``as_of``. The result is every such (user, template)
-    pair, so the active-template side (bounded by the templates valid on
-    one day, size-checked) is broadcast to the users."""
-    at = F.to_timestamp(F.lit(as_of))
-    day = F.to_date(at)
-    users = (requests.filter(utc_date(F.col("ts")) == day).select("user_id").distinct())
+    granted before ``as_of``.
+
+    Users and templates meet on the day they are active and valid: every
+    active user is offered every valid template, so the result has one row
+    per such pair by definition. The template side is the set valid on one
+    day; it is size-checked and broadcast, so the pairing needs no shuffle.
+    """
+    at = utc_instant(as_of)
+    day = utc_date(at)
+    users = (requests.filter(utc_date(F.col("ts")) == day)
+             .select("user_id", day.alias("day")).distinct())
     before = claims.filter(F.col("granted") & (F.col("ts") < at))
     grants = before.groupBy("template_id").agg(F.count(F.lit(1)).alias("_g"))
-    t = (templates.filter((F.col("start") <= day) & (day <= F.col("end")))
-         .join(grants, "template_id", "left")
-         .withColumn("remaining", F.when(F.col("limit") != UNLIMITED,
-                                         F.col("limit") - F.coalesce(F.col("_g"), F.lit(0))))
-         .filter((F.col("limit") == UNLIMITED) | (F.col("remaining") > 0))
-         .select("template_id", "merchant_id", "title", F.col("remaining").cast("long")))
-    pairs = users.crossJoin(broadcast_if_small(t, 100_000))
+    valid = (templates.filter((F.col("start") <= day) & (day <= F.col("end")))
+             .join(grants, "template_id", "left")
+             .withColumn("remaining", F.when(F.col("limit") != UNLIMITED,
+                                             F.col("limit") - F.coalesce(F.col("_g"), F.lit(0))))
+             .filter((F.col("limit") == UNLIMITED) | (F.col("remaining") > 0))
+             .select(day.alias("day"), "template_id", "merchant_id", "title", F.col("remaining").cast("long")))
+    pairs = users.join(broadcast_if_small(valid, 100_000), "day")
     claimed = before.select("user_id", "template_id").distinct()
     return pairs.join(claimed, ["user_id", "template_id"], "left_anti").select(
         "user_id", "template_id", "merchant_id", "title", "remaining")

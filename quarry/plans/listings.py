@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from quarry.functions.text import tokens
+from quarry.functions.text import query_tokens, tokens
+from quarry.functions.timefmt import utc_date, utc_instant
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.scan import keyed_positions
 from quarry.sources.tables import read_table
@@ -190,10 +191,7 @@ def search_listings(docs: DataFrame, city: str, keywords: str, region: str = "*"
     if area:
         cand = cand.filter(F.col("area").between(*area))
     cand = cand.filter((F.col("direction") > direction_above) & (F.col("rent_way") > rent_way_above))
-    words = sorted(set(kw.lower() for kw in keywords.split() if kw))
-    from quarry.functions.text import TOKEN_PATTERN
-    import re
-    wanted = sorted({t for w in words for t in re.findall(r"[^\W_]+", w)}) or words
+    wanted = sorted(set(query_tokens(keywords)))
     text = F.concat_ws(" ", *[F.col(f) for f in KEYWORD_FIELDS])
     matched = cand.filter(F.arrays_overlap(tokens(text), F.array(*[F.lit(w) for w in wanted])))
     key = F.col(sort).asc() if ascending else F.col(sort).desc()
@@ -217,12 +215,12 @@ def owner_listings(house: DataFrame, start: str, end: str, title_part: str,
     """Every owner's non-deleted listings created in [start, end) whose
     title contains ``title_part`` (any case), numbered newest first."""
     cand = house.filter((F.col("status") != exclude_status)
-                        & (F.col("create_time") >= F.to_timestamp(F.lit(start)))
-                        & (F.col("create_time") < F.to_timestamp(F.lit(end)))
+                        & (F.col("create_time") >= utc_instant(start))
+                        & (F.col("create_time") < utc_instant(end))
                         & F.lower(F.col("title")).contains(title_part.lower()))
     # Positions newest first; the split (descending day) keeps a large
     # owner's listings from collecting in one task.
-    split = -F.unix_date(F.to_date(F.col("create_time")))
+    split = -F.unix_date(utc_date(F.col("create_time")))
     ranked = keyed_positions(cand, ["admin_id"], [F.col("create_time").desc(), F.col("id").asc()],
                              split, "pos")
     totals = cand.groupBy("admin_id").agg(F.count(F.lit(1)).alias("total"))
@@ -287,8 +285,7 @@ def score_listings(docs: DataFrame, queries: Sequence[str], k: int = 10,
     """BM25 (Robertson and Zaragoza, 2009) over title + description; top
     ``k`` per query by score, ties by id. Only query terms are counted, so
     the per-document work is one token pass."""
-    import re
-    qrows = sorted({(q, t) for q in queries for t in re.findall(r"[^\W_]+", q.lower())})
+    qrows = sorted({(q, t) for q in queries for t in query_tokens(q)})
     qterms = sorted({t for _, t in qrows})
     text = F.concat_ws(" ", F.col("title"), F.col("description"))
     d = docs.select("house_id", tokens(text).alias("_t"))

@@ -109,3 +109,27 @@ def test_redemptions_match_replay(spark, folder):
             else:
                 want[r.request_id] = (False, "no_pass" if not passes else "ambiguous", None)
     assert {r.request_id: (r.ok, r.reason, r.pass_request_id) for r in got} == want
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_available_coupons_match_replay(spark, folder):
+    got = {(r.user_id, r.template_id): r.remaining for r in C.run_available_coupons(spark, folder).collect()}
+    as_of = pd.Timestamp("2026-11-01", tz="UTC")
+    templates = replay_templates(folder)
+    claims = replay_claims(folder)
+    req = _pd(folder, "pass_requests")
+    ts = {r.request_id: r.ts for r in req.itertuples()}
+    users = set(req[(req.ts >= as_of) & (req.ts < as_of + pd.Timedelta(days=1))].user_id)
+    granted = [(r.user_id, r.template_id) for r in req.itertuples()
+               if r.kind == "claim" and claims.get(r.request_id, (False,))[0] and ts[r.request_id] < as_of]
+    want = {}
+    for key, t in templates.items():
+        if not (t["start"] <= as_of <= t["end"]):
+            continue
+        rem = None if t["limit"] == -1 else t["limit"] - sum(1 for _, k in granted if k == key)
+        if rem is not None and rem <= 0:
+            continue
+        for u in users:
+            if (u, key) not in granted:
+                want[(int(u), key)] = rem
+    assert got == want

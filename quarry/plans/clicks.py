@@ -151,7 +151,10 @@ def click_sessions(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     gap = F.unix_seconds("ts") - F.unix_seconds("_prev")
     times = times.withColumn("_new", F.when(F.col("_prev").isNull() | (gap > gap_seconds), 1).otherwise(0))
     times = prefix_sum(times, ["ip"], ["ts"], day, F.col("_new"), "_session", inclusive=True)
-    d = clicks.select("ip", "ts", "course_id").join(times.select("ip", "ts", "_session"), ["ip", "ts"])
+    # Session numbers feed two aggregates below; checkpointing them keeps the
+    # ordered scans from running once per consumer.
+    times = times.select("ip", "ts", "_session").checkpoint()
+    d = clicks.select("ip", "ts", "course_id").join(times, ["ip", "ts"])
     first_seen = (d.groupBy("ip", "_session", "course_id")
                   .agg(F.min("ts").alias("_first")))
     courses = (first_seen.groupBy("ip", "_session")

@@ -80,7 +80,8 @@ def run_course_clicks_sliding(spark: SparkSession, folder: str) -> DataFrame:
 def run_click_sessions(spark: SparkSession, folder: str) -> DataFrame:
     table = _deltas_job(spark, folder, "click_sessions",
                         lambda b: C.distinct_click_parts(C.parse_clicks(b)))
-    distinct = C.merge_distinct_parts(read_deltas(spark, table)).filter(F.col("course_id").isNotNull())
+    distinct = (C.merge_distinct_parts(read_deltas(spark, table)).filter(F.col("course_id").isNotNull())
+                .select("ip", "ts", "course_id").checkpoint())
     return C.click_sessions(distinct)
 
 

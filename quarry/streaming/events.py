@@ -37,11 +37,22 @@ def _as_instant(df: DataFrame) -> DataFrame:
     return df.withColumn("ts_us", F.unix_micros("ts"))
 
 
+def _sorted_rows(batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+    """One user's rows of a micro-batch as arrays in (ts, event_id,
+    event_type, value) order."""
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {c: rows[c].to_numpy() for c in EVENT_ORDER}
+    typ = np.where(pd.isna(cols["event_type"]), "", cols["event_type"]).astype(str)
+    val = np.nan_to_num(cols["value"].astype(float), nan=-np.inf)
+    order = np.lexsort((val, typ, cols["event_id"], cols["ts_us"]))
+    return {c: v[order] for c, v in cols.items()}
+
+
 def _activity_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches)).sort_values(EVENT_ORDER, na_position="first")
+    rows = _sorted_rows(batches)
     act, start, end = state.get if state.exists else (None, None, None)
-    for typ, t in zip(rows["event_type"].to_numpy(), rows["ts_us"].to_numpy()):
-        t = int(t)
+    for typ, t in zip(rows["event_type"].tolist(), rows["ts_us"].tolist()):
         if act is None:
             act, start, end = typ, t, t
         elif typ == act:
@@ -64,9 +75,9 @@ def track_activity(events: DataFrame) -> DataFrame:
 
 
 def _blocks_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches)).sort_values(EVENT_ORDER)
+    rows = _sorted_rows(batches)
     done, count, total, first = state.get if state.exists else (0, 0, 0.0, 0)
-    vals, ts = rows["value"].to_numpy(dtype=float), rows["ts_us"].to_numpy(dtype=np.int64)
+    vals, ts = rows["value"].astype(float), rows["ts_us"].astype(np.int64)
     pos = count + np.arange(len(vals))            # 0-based position in the open block run
     blk = pos // BLOCK
     full = (count + len(vals)) // BLOCK

@@ -12,7 +12,7 @@ import math
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.timefmt import utc_date
@@ -157,6 +157,29 @@ def bootstrap_means(df: DataFrame, key: str, value: str, replicates: int = 200,
     return exact.join(spread, key).select(key, "n", "mean", "se")
 
 
+PATH_FEATURES = ["temp", "atemp", "humidity", "windspeed", "workingday", "holiday"]
+PATH_ALPHAS = [0.0, 0.01, 0.1, 1.0, 10.0]
+
+
+def coefficient_path(train: DataFrame, features: list[str], target: str, alphas: list[float]) -> DataFrame:
+    """Linear models of ``target`` fitted with ridge and with lasso
+    penalties for each alpha (alpha 0 is ordinary least squares); one row
+    per (penalty, alpha, term). Each fit is a distributed MLlib job; only the
+    coefficients come back."""
+    data = VectorAssembler(inputCols=features, outputCol="features").transform(
+        train.select(*[F.col(f).cast("double") for f in features], F.col(target).cast("double").alias("label"))
+    ).cache()
+    rows = []
+    for penalty, mix in (("ridge", 0.0), ("lasso", 1.0)):
+        for alpha in alphas:
+            model = LinearRegression(regParam=alpha, elasticNetParam=mix, maxIter=200, tol=1e-9,
+                                     solver="normal" if mix == 0.0 else "auto").fit(data)
+            rows.append((penalty, alpha, "(Intercept)", float(model.intercept)))
+            rows += [(penalty, alpha, f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
+    data.unpersist()
+    return train.sparkSession.createDataFrame(rows, "penalty string, alpha double, term string, coefficient double")
+
+
 # ---------------------------------------------------------------- forecast
 
 def forecast_frame(rentals: DataFrame, bins: DataFrame) -> DataFrame:
@@ -241,3 +264,8 @@ def run_demand_glm(spark: SparkSession, folder: str) -> DataFrame:
 def run_demand_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     return bootstrap_means(labelled(read_table(spark, folder, "rental_hours")).select(
         "station_id", "datetime", "count"), "station_id", "count")
+
+
+def run_demand_ridge_path(spark: SparkSession, folder: str) -> DataFrame:
+    rentals = labelled(read_table(spark, folder, "rental_hours"))
+    return coefficient_path(rentals.filter(~held_out(rentals)), PATH_FEATURES, "count", PATH_ALPHAS)

@@ -127,6 +127,17 @@ def listing_title_metrics(house: DataFrame, term: str = "mormizel") -> DataFrame
                  F.avg("n").alias("mean_words")))
 
 
+def listing_rollup(house: DataFrame) -> DataFrame:
+    """Listings and mean rent per (city, region) with a subtotal per city
+    and a grand total; ``grouping_id`` has city as the high bit (1 = rolled
+    up), so a region that is null in the data is told from a subtotal."""
+    return (house.withColumn("city", city_key(F.col("city_en_name")))
+            .withColumn("region", F.col("region_en_name"))
+            .rollup("city", "region")
+            .agg(F.grouping_id().cast("long").alias("grouping_id"), F.count(F.lit(1)).alias("listings"),
+                 F.avg("price").alias("mean_price")))
+
+
 def listing_price_pivot(house: DataFrame) -> DataFrame:
     """Listings per city in half-open rent bands, one wide row per city."""
     lo, hi = PRICE_EDGES
@@ -383,6 +394,10 @@ def run_listing_title_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return listing_title_metrics(read_table(spark, folder, "house"))
 
 
+def run_listing_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_rollup(read_table(spark, folder, "house"))
+
+
 def run_listing_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return listing_price_pivot(read_table(spark, folder, "house"))
 

@@ -78,3 +78,9 @@ UNION ALL SELECT city, 'rent_way', CAST(rent_way AS VARCHAR), count(*) FROM appr
 UNION ALL SELECT city, 'price', '*-1000', count(*) FROM approved WHERE price <= 1000 GROUP BY 1
 UNION ALL SELECT city, 'price', '1000-3000', count(*) FROM approved WHERE price BETWEEN 1000 AND 3000 GROUP BY 1
 UNION ALL SELECT city, 'price', '3000-*', count(*) FROM approved WHERE price >= 3000 GROUP BY 1"""
+
+LISTING_ROLLUP_SQL = """
+SELECT lower(trim(city_en_name)) AS city, region_en_name AS region,
+       CAST(grouping(lower(trim(city_en_name)), region_en_name) AS BIGINT) AS grouping_id,
+       count(*) AS listings, avg(price) AS mean_price
+FROM house GROUP BY ROLLUP (lower(trim(city_en_name)), region_en_name)"""

@@ -124,3 +124,33 @@ def test_document_classifier_auc(spark, sf001):
     assert pd.read_parquet(_latest(spark, "document_quality", "metrics")).held_out_auc[0] > 0.5
     words = pd.read_parquet(_latest(spark, "document_quality", "words"))
     assert (words.sign == "positive").sum() == 20 and (words.sign == "negative").sum() == 20
+
+
+def test_classification_report_is_consistent(spark, sf001):
+    rep = {r.label: r for r in P.run_survival_classification_report(spark, sf001).collect()}
+    held = sum(r.support for r in rep.values())
+    correct = rep[0].predicted_0 + rep[1].predicted_1
+    assert held > 0 and abs(rep[0].accuracy - correct / held) < 1e-12
+    for c in (0, 1):
+        r = rep[c]
+        assert r.support == r.predicted_0 + r.predicted_1
+        if r.precision + r.recall:
+            assert abs(r.f1 - 2 * r.precision * r.recall / (r.precision + r.recall)) < 1e-12
+    curve = pd.read_parquet(_latest(spark, "survival_classification_report", "curve"))
+    assert curve.true_positive_rate.max() == 1.0 and curve.false_positive_rate.max() == 1.0
+    imp = pd.read_parquet(_latest(spark, "survival_classification_report", "importances"))
+    assert abs(imp.importance.sum() - 1.0) < 1e-9
+
+
+def test_ridge_path_starts_at_least_squares(spark, sf001):
+    got = D.run_demand_ridge_path(spark, sf001).toPandas()
+    lab = _pd(sf001, "rental_hours").dropna(subset=["count"])
+    lab = lab[lab.datetime.dt.day != 19]
+    x = np.column_stack([np.ones(len(lab)), lab[D.PATH_FEATURES].to_numpy(float)])
+    beta = np.linalg.lstsq(x, lab["count"].to_numpy(float), rcond=None)[0]
+    for penalty in ("ridge", "lasso"):
+        ols = got[(got.penalty == penalty) & (got.alpha == 0.0)].set_index("term").coefficient
+        assert np.allclose([ols[t] for t in ["(Intercept)", *D.PATH_FEATURES]], beta, rtol=1e-4, atol=1e-6)
+    ridge = got[(got.penalty == "ridge") & (got.term != "(Intercept)")]
+    norms = ridge.groupby("alpha").coefficient.apply(lambda c: float((c ** 2).sum())).sort_index().to_numpy()
+    assert (np.diff(norms) <= 1e-9).all()

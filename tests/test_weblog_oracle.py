@@ -27,3 +27,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_extract_counts_cover_every_line(spark, sf001):
+    import glob
+    import os
+
+    import pandas as pd
+
+    from quarry.session import storage_root
+    W.run_access_log_extract(spark, sf001).count()
+    path = glob.glob(f"{storage_root(spark)}/quarry/*/access_log_extract/*/counts")[0]
+    counts = dict(pd.read_parquet(path).itertuples(index=False))
+    total = len(pd.read_parquet(os.path.join(sf001, "access_log.parquet")))
+    assert sum(counts.values()) == total and counts["ok"] > 0 and counts["short"] > 0

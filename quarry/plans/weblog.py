@@ -9,7 +9,7 @@ before the shuffle, and writes replace whole day partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.net import ipv4_number, url_host
 from quarry.functions.timefmt import local_day
@@ -243,19 +243,18 @@ def write_day(df: DataFrame, table: str, day: str) -> None:
 
 def run_access_log_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every line; rejected lines go to a quarantine with a reason and
-    the counts of accepted and rejected lines are recorded. The counts are
-    side metrics observed during the one write pass, not a second job."""
+    the counts of accepted and rejected lines are recorded. The output is
+    partitioned by outcome, so the counts come from Parquet metadata of the
+    written files rather than from another pass over the log."""
     out = job_folder(spark, "access_log_extract", folder)
     parsed = parse_access_log(read_table(spark, folder, "access_log"))
     tagged = parsed.withColumn("outcome", F.coalesce("reject_reason", F.lit("ok")))
-    seen = Observation("access_log_extract")
-    counted = tagged.observe(seen, *[F.count_if(F.col("outcome") == o).alias(o)
-                                     for o in ("ok", "short", "bad_time", "bad_traffic")])
     # One scan writes accepted rows and the quarantine side by side.
-    counted.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/parsed")
-    counts = [(k, int(v)) for k, v in seen.get.items()]
-    spark.createDataFrame(counts, "outcome string, lines long").write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/parsed").filter(F.col("outcome") == "ok").select(*PARSED_COLUMNS)
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/parsed")
+    stored = spark.read.parquet(f"{out}/parsed")
+    (stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
+     .write.mode("overwrite").parquet(f"{out}/counts"))
+    return stored.filter(F.col("outcome") == "ok").select(*PARSED_COLUMNS)
 
 
 def run_access_log_clean(spark: SparkSession, folder: str) -> DataFrame:

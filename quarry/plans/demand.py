@@ -8,11 +8,12 @@ matrix, model coefficients); all row-level work runs in Spark.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.timefmt import utc_date
@@ -193,13 +194,13 @@ FORECAST_FEATURES = ["year", "month", "hour", "weekday", "season", "holiday", "w
 
 def component_model(target: str) -> Pipeline:
     asm = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol=f"log_{target}", predictionCol=f"p_{target}",
-                       maxIter=60, maxDepth=5, stepSize=0.1, seed=SEED)
-    return Pipeline(stages=[asm, gbt])
+    forest = RandomForestRegressor(featuresCol="features", labelCol=f"log_{target}",
+                                   predictionCol=f"p_{target}", numTrees=60, maxDepth=10, seed=SEED)
+    return Pipeline(stages=[asm, forest])
 
 
 def run_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Casual and registered riders each get a boosted-tree model of
+    """Casual and registered riders each get a random-forest model of
     log(1 + y); the forecast adds both back-transformed predictions clipped
     at 0. Bins and models are fitted on training rows (labelled, not day
     19); the held-out RMSLE is written next to the training-mean baseline,
@@ -214,10 +215,12 @@ def run_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
         frame = frame.withColumn(f"log_{t}", F.log1p(F.col(t).cast("double")))
     frame = frame.cache()
     fit_rows = frame.filter(F.col("count").isNotNull() & ~held_out(frame))
-    models = {}
-    for t in ("casual", "registered"):
-        models[t] = component_model(t).fit(fit_rows)
-        models[t].write().overwrite().save(f"{root}/model_{t}")
+    def fit(target: str) -> None:
+        component_model(target).fit(fit_rows).write().overwrite().save(f"{root}/model_{target}")
+
+    # The two component models are independent jobs; fit them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(fit, ("casual", "registered")))
     scored = frame
     for t in ("casual", "registered"):
         scored = PipelineModel.load(f"{root}/model_{t}").transform(scored.drop("features"))

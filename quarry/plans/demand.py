@@ -216,7 +216,8 @@ def run_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     frame = frame.cache()
     fit_rows = frame.filter(F.col("count").isNotNull() & ~held_out(frame))
     def fit(target: str) -> None:
-        component_model(target).fit(fit_rows).write().overwrite().save(f"{root}/model_{target}")
+        rows = fit_rows.filter(F.col(f"log_{target}").isNotNull())
+        component_model(target).fit(rows).write().overwrite().save(f"{root}/model_{target}")
 
     # The two component models are independent jobs; fit them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:

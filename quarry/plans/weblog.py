@@ -200,6 +200,17 @@ def content_key_skew(visits: DataFrame) -> DataFrame:
                          (F.col("visits") / total).alias("share"), "rank")
 
 
+def prefix_selectivity(df: DataFrame, col: str, lengths: list[int]) -> DataFrame:
+    """Distinct prefixes of ``col`` divided by rows, for each prefix length:
+    how well an index on the first n characters would tell rows apart. One
+    pass computes every length."""
+    aggs = [F.count_distinct(F.substring(F.col(col), 1, n)).alias(f"d{n}") for n in lengths]
+    wide = df.filter(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("length"), F.col(f"d{n}").alias("distinct_prefixes"), F.col("rows"),
+                 (F.col(f"d{n}") / F.col("rows")).alias("selectivity")) for n in lengths])))
+
+
 def content_visitors(visits: DataFrame) -> DataFrame:
     """Visits and exact distinct visitors per content key. Distinct
     addresses are counted in slices salted by the address, so the hot video
@@ -305,6 +316,13 @@ def run_content_key_skew(spark: SparkSession, folder: str) -> DataFrame:
     return content_key_skew(load_visits(spark, folder))
 
 
+def run_url_prefix_selectivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Selectivity of page-URL prefixes of 10 to 60 characters over all
+    parsed lines."""
+    parsed = extract_access_log(read_table(spark, folder, "access_log"))
+    return prefix_selectivity(parsed, "url", [10, 20, 30, 40, 50, 60])
+
+
 def run_content_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return content_visitors(load_visits(spark, folder))
 

@@ -116,3 +116,9 @@ DAILY_WEBLOG_JOB_SQL = "WITH " + VISITS_CTE + " SELECT * FROM visits WHERE day =
 
 CONTENT_VISITORS_SQL = "WITH " + VISITS_CTE + """
 SELECT cms_type, cms_id, count(*) AS visits, count(DISTINCT ip) AS visitors FROM visits GROUP BY cms_type, cms_id"""
+
+URL_PREFIX_SELECTIVITY_SQL = "WITH " + EXTRACTED_CTE + """,
+lens AS (SELECT unnest([10, 20, 30, 40, 50, 60]) AS length)
+SELECT CAST(length AS INTEGER) AS length, count(DISTINCT substr(url, 1, length)) AS distinct_prefixes,
+       count(*) AS rows, count(DISTINCT substr(url, 1, length)) / count(*) AS selectivity
+FROM extracted, lens WHERE url IS NOT NULL GROUP BY length"""

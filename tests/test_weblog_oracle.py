@@ -21,6 +21,7 @@ CASES = [
     (W.run_archive_old_days, S.ARCHIVE_OLD_DAYS_SQL),
     (W.run_daily_weblog_job, S.DAILY_WEBLOG_JOB_SQL),
     (W.run_content_visitors, S.CONTENT_VISITORS_SQL),
+    (W.run_url_prefix_selectivity, S.URL_PREFIX_SELECTIVITY_SQL),
 ]
 
 

@@ -138,6 +138,18 @@ def listing_rollup(house: DataFrame) -> DataFrame:
                  F.avg("price").alias("mean_price")))
 
 
+def price_standing(house: DataFrame) -> DataFrame:
+    """For every listing, the listings of its city priced at least as high
+    (itself and equal prices included). Counts per (city, price) are summed
+    from the top price down, so only one row per distinct price of a city is
+    ordered, however many listings the city holds."""
+    d = house.select("id", city_key(F.col("city_en_name")).alias("city"), "price")
+    per_price = d.groupBy("city", "price").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("city").orderBy(F.desc("price")).rowsBetween(Window.unboundedPreceding, 0)
+    at_least = per_price.select("city", "price", F.sum("_n").over(w).alias("listings_at_least"))
+    return d.join(at_least, ["city", "price"]).select("id", "city", "price", "listings_at_least")
+
+
 def listing_price_pivot(house: DataFrame) -> DataFrame:
     """Listings per city in half-open rent bands, one wide row per city."""
     lo, hi = PRICE_EDGES
@@ -398,6 +410,10 @@ def run_listing_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return listing_rollup(read_table(spark, folder, "house"))
 
 
+def run_listing_price_standing(spark: SparkSession, folder: str) -> DataFrame:
+    return price_standing(read_table(spark, folder, "house"))
+
+
 def run_listing_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return listing_price_pivot(read_table(spark, folder, "house"))
 

@@ -84,3 +84,9 @@ SELECT lower(trim(city_en_name)) AS city, region_en_name AS region,
        CAST(grouping(lower(trim(city_en_name)), region_en_name) AS BIGINT) AS grouping_id,
        count(*) AS listings, avg(price) AS mean_price
 FROM house GROUP BY ROLLUP (lower(trim(city_en_name)), region_en_name)"""
+
+LISTING_PRICE_STANDING_SQL = """
+SELECT id, lower(trim(city_en_name)) AS city, price,
+       count(*) OVER (PARTITION BY lower(trim(city_en_name)) ORDER BY price DESC
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS listings_at_least
+FROM house WHERE price IS NOT NULL"""

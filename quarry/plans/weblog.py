@@ -193,9 +193,11 @@ def traffic_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
 def content_key_skew(visits: DataFrame) -> DataFrame:
     """Visits and share of all rows per content key, ranked: the hot-key
     report to read before choosing salting or a skew join."""
-    total = visits.select(F.count(F.lit(1))).scalar()
     counts = visits.groupBy("cms_type", "cms_id").agg(F.count(F.lit(1)).alias("visits"))
+    # The ranked counts are checkpointed inside global_positions, so the
+    # total is summed from that small table instead of rescanning visits.
     ranked = global_positions(counts, [F.desc("visits"), F.asc("cms_type"), F.asc("cms_id")], "rank")
+    total = ranked.select(F.sum("visits")).scalar()
     return ranked.select("cms_type", "cms_id", "visits",
                          (F.col("visits") / total).alias("share"), "rank")
 
@@ -224,8 +226,10 @@ def visitor_dimension(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Gap-free surrogate ids for distinct addresses (ascending text order),
     and visits per (visitor, content) using them. Visits are aggregated per
     address before the join, so only one row per (ip, content) shuffles."""
-    dim = global_positions(visits.select("ip").distinct(), [F.asc("ip")], "visitor_id")
-    per_ip = visits.groupBy("ip", "cms_type", "cms_id").agg(F.count(F.lit(1)).alias("visits"))
+    # One pass over the visits: per-(ip, content) counts, checkpointed; the
+    # distinct addresses for the dimension come from that smaller table.
+    per_ip = visits.groupBy("ip", "cms_type", "cms_id").agg(F.count(F.lit(1)).alias("visits")).checkpoint()
+    dim = global_positions(per_ip.select("ip").distinct(), [F.asc("ip")], "visitor_id")
     facts = (per_ip.join(dim, "ip")
              .select("visitor_id", "ip", "cms_type", "cms_id", "visits"))
     return dim.select("visitor_id", "ip"), facts
@@ -332,10 +336,7 @@ def run_visitor_dimension(spark: SparkSession, folder: str) -> DataFrame:
     out = job_folder(spark, "visitor_dimension", folder)
     dim, facts = visitor_dimension(load_visits(spark, folder))
     dim.write.mode("overwrite").parquet(f"{out}/dimension")
-    stored = spark.read.parquet(f"{out}/dimension")
-    per_ip = load_visits(spark, folder).groupBy("ip", "cms_type", "cms_id").agg(
-        F.count(F.lit(1)).alias("visits"))
-    return per_ip.join(stored, "ip").select("visitor_id", "ip", "cms_type", "cms_id", "visits")
+    return facts
 
 
 def run_route_access_by_type(spark: SparkSession, folder: str) -> DataFrame:

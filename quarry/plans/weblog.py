@@ -15,7 +15,7 @@ from quarry.functions.net import ipv4_number, url_host
 from quarry.functions.timefmt import local_day
 from quarry.operators.ranges import range_join
 from quarry.operators.ranking import global_positions, rank_within, top_k_per_group
-from quarry.operators.skew import salted_distinct_count
+from quarry.operators.skew import salted_distinct_count, skew_join
 from quarry.session import job_folder
 from quarry.sources.tables import read_table
 
@@ -213,6 +213,19 @@ def prefix_selectivity(df: DataFrame, col: str, lengths: list[int]) -> DataFrame
                  (F.col(f"d{n}") / F.col("rows")).alias("selectivity")) for n in lengths])))
 
 
+def visits_with_content_totals(visits: DataFrame, hot: int = 16) -> DataFrame:
+    """Every visit with its content key's total visits and share of all
+    visits. The per-key totals are joined back with the ``hot`` busiest keys
+    broadcast and the rest shuffled, so the video with a tenth of all lines
+    does not send its rows to one task (a window over the key would)."""
+    keys = ["cms_type", "cms_id"]
+    totals = visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("content_visits")).checkpoint()
+    grand = totals.select(F.sum("content_visits")).scalar()
+    joined = skew_join(visits, totals, keys, "inner", hot)
+    return joined.select("ip", "ts", "day", *keys, "content_visits",
+                         (F.col("content_visits") / grand).alias("share"))
+
+
 def content_visitors(visits: DataFrame) -> DataFrame:
     """Visits and exact distinct visitors per content key. Distinct
     addresses are counted in slices salted by the address, so the hot video
@@ -327,6 +340,10 @@ def run_url_prefix_selectivity(spark: SparkSession, folder: str) -> DataFrame:
     return prefix_selectivity(parsed, "url", [10, 20, 30, 40, 50, 60])
 
 
+def run_visits_with_content_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return visits_with_content_totals(load_visits(spark, folder))
+
+
 def run_content_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return content_visitors(load_visits(spark, folder))
 

@@ -122,3 +122,9 @@ lens AS (SELECT unnest([10, 20, 30, 40, 50, 60]) AS length)
 SELECT CAST(length AS INTEGER) AS length, count(DISTINCT substr(url, 1, length)) AS distinct_prefixes,
        count(*) AS rows, count(DISTINCT substr(url, 1, length)) / count(*) AS selectivity
 FROM extracted, lens WHERE url IS NOT NULL GROUP BY length"""
+
+VISITS_WITH_CONTENT_TOTALS_SQL = "WITH " + VISITS_CTE + """
+SELECT ip, ts, day, cms_type, cms_id,
+       count(*) OVER (PARTITION BY cms_type, cms_id) AS content_visits,
+       count(*) OVER (PARTITION BY cms_type, cms_id) / count(*) OVER () AS share
+FROM visits"""

@@ -22,6 +22,7 @@ CASES = [
     (W.run_daily_weblog_job, S.DAILY_WEBLOG_JOB_SQL),
     (W.run_content_visitors, S.CONTENT_VISITORS_SQL),
     (W.run_url_prefix_selectivity, S.URL_PREFIX_SELECTIVITY_SQL),
+    (W.run_visits_with_content_totals, S.VISITS_WITH_CONTENT_TOTALS_SQL),
 ]
 
 

@@ -79,7 +79,7 @@ def regression_metrics(scored: DataFrame, y: str, p: str) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"),
         F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
-        (1 - F.sum(err * err) / F.sum((F.col(y) - F.lit(ybar)) ** 2)).alias("r2"),
+        (1 - F.try_divide(F.sum(err * err), F.sum((F.col(y) - F.lit(ybar)) ** 2))).alias("r2"),
         F.sqrt(F.avg((F.log1p(F.col(p)) - F.log1p(F.col(y))) ** 2)).alias("rmsle"))
 
 
@@ -152,7 +152,8 @@ def bootstrap_means(df: DataFrame, key: str, value: str, replicates: int = 200,
     for k, c in enumerate(cdf):
         weight = F.when(u < float(c), k) if weight is None else weight.when(u < float(c), k)
     d = d.withColumn("_w", weight.otherwise(len(cdf)))
-    per_rep = (d.groupBy(key, "_rep").agg((F.sum(F.col("_w") * F.col("_v")) / F.sum("_w")).alias("_m")))
+    # A replicate that drew none of a key's rows has no mean and is skipped.
+    per_rep = (d.groupBy(key, "_rep").agg(F.try_divide(F.sum(F.col("_w") * F.col("_v")), F.sum("_w")).alias("_m")))
     exact = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias("mean"))
     spread = per_rep.groupBy(key).agg(F.stddev_samp("_m").alias("se"))
     return exact.join(spread, key).select(key, "n", "mean", "se")

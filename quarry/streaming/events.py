@@ -123,7 +123,7 @@ def cube_parts(batch: DataFrame) -> DataFrame:
 def merge_cube(parts: DataFrame) -> DataFrame:
     return (parts.groupBy("event_type", "day", "grouping_id")
             .agg(F.sum("rows").cast("long").alias("rows"),
-                 (F.sum("value_sum") / F.sum("value_n")).alias("mean_value")))
+                 F.try_divide(F.sum("value_sum"), F.sum("value_n")).alias("mean_value")))
 
 
 # ---------------------------------------------------------------- jobs

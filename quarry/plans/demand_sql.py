@@ -23,7 +23,7 @@ WITH lab AS (
 means AS (SELECT workingday, hour, avg(count) AS p FROM lab WHERE d <> 19 GROUP BY 1, 2),
 s AS (SELECT CAST(t.count AS DOUBLE) AS y, m.p FROM lab t JOIN means m USING (workingday, hour) WHERE t.d = 19)
 SELECT count(*) AS n, avg((p - y) ^ 2) AS mse, sqrt(avg((p - y) ^ 2)) AS rmse, avg(abs(p - y)) AS mae,
-       1 - sum((p - y) ^ 2) / sum((y - (SELECT avg(y) FROM s)) ^ 2) AS r2,
+       1 - sum((p - y) ^ 2) / nullif(sum((y - (SELECT avg(y) FROM s)) ^ 2), 0) AS r2,
        sqrt(avg((ln(1 + p) - ln(1 + y)) ^ 2)) AS rmsle
 FROM s"""
 

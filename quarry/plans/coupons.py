@@ -21,9 +21,6 @@ UNLIMITED = -1
 FEEDBACK_TYPES = ["pass", "app"]
 PHONE_PATTERN = r"^1[0-9]{10}$"
 
-TEMPLATE_JSON = ("id bigint, title string, summary string, desc string, limit bigint, "
-                 "hasToken boolean, background int, start string, end string")
-
 
 def _day_start(col) -> F.Column:
     """A date as the instant of its UTC midnight."""

@@ -4,7 +4,6 @@ import pytest
 
 from quarry.plans import clicks as C
 from quarry.plans import clicks_sql as S
-from quarry.sources.tables import read_table
 from quarry.streaming import clicks as SC
 from tests.oracle import assert_same
 

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.storage import saved
 from quarry.llm.words import hash_words, mix, runs, slices
+from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -67,45 +68,59 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)])))
 
 
-def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_keys(sets: list[np.ndarray]) -> list[bytes | None]:
+    return [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = list(_shingle_sets(batch.column("text")))
-        keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-        heads = [s[:len(s) - _common(len(s)) + _spare(len(s))] for s in sets]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(keys, pa.binary()), _lists(heads)], ["doc_id", "text_key", "n_shingles", "set_key", "head"])
+             pa.array(_set_keys(sets), pa.binary())], ["doc_id", "text_key", "n_shingles", "set_key"])
+
+
+def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest shingles of each set: the quarter that a partner may lack and
+    some that it must share."""
+    for batch in slices(batches, "text"):
+        sets = [s for s in _shingle_sets(batch.column("text")) if len(s)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(_set_keys(sets), pa.binary()), _lists([s[:len(s) - _common(len(s)) + _spare(len(s))] for s in sets])],
+            ["set_key", "head"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         yield pa.RecordBatch.from_arrays(
-            [batch.column("set_key"), _lists(list(_shingle_sets(batch.column("text"))))], ["set_key", "shingles"])
+            [batch.column("class"), _lists(list(_shingle_sets(batch.column("text"))))], ["class", "shingles"])
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
+def _candidates(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Classes that share enough of their heads with others to have a link."""
-    tokens = classes.select(F.xxhash64("set_key").alias("class"), "n_shingles", F.explode("head").alias("shingle"))
+    tokens = rows.select("text").mapInArrow(_heads, "set_key binary, head array<long>").select(
+        F.xxhash64("set_key").alias("mark"), F.explode("head").alias("shingle"))
     same = Window.partitionBy("shingle")
-    counts = (tokens.withColumn("shared", F.min("class").over(same) < F.max("class").over(same))
-              .where("shared").groupBy("class", "n_shingles").count())
-    least = F.ceil(F.ceil(F.col("n_shingles") * SHARED / OF) / 10)
-    return counts.where(F.col("count") >= least).select("class")
+    counts = (tokens.withColumn("shared", F.min("mark").over(same) < F.max("mark").over(same))
+              .where("shared").groupBy("mark").count())
+    # Every copy of a set has been counted.
+    least = F.ceil(F.ceil(F.col("n_shingles") * SHARED / OF) / 10) * F.col("copies")
+    return classes.withColumn("mark", F.xxhash64("set_key")).join(counts, "mark").where(F.col("count") >= least).select("class", "lowest")
 
 
 def _ordered_sets(sets: DataFrame) -> DataFrame:
     """Add the group key and the prefix: (shingle, position) from rare to
     common, without shingles that occur in one set only."""
-    tokens = sets.select("set_key", F.explode("shingles").alias("shingle"))
-    tokens = tokens.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
-    # One list per set, as long as its document.
-    ordered = tokens.groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("tokens"))
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, (size - F.ceil(size * SHARED / OF) + 1).cast("int"))
-    prefix = F.transform(prefix, lambda t, i: F.struct(t["shingle"].alias("shingle"), i.alias("at"), t["sets"].alias("sets")))
-    prefix = F.filter(prefix, lambda t: t["sets"] > 1)
-    return (ordered.select("set_key", size.alias("size"), prefix.alias("prefix"))
-            .where(F.size("prefix") > 0)
+    tokens = sets.select("class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    tokens = tokens.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    # One list per set, as long as its document. Shingles of one set come first
+    # in the order and need no entry.
+    ordered = tokens.groupBy("class", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("tokens"))
+    alone = F.col("size") - F.size("tokens")
+    length = F.col("size") - F.ceil(F.col("size") * SHARED / OF) + 1 - alone
+    prefix = F.transform(F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int")),
+                         lambda t, i: F.struct(t["shingle"].alias("shingle"), (i + alone).alias("at")))
+    return (ordered.select("class", "size", prefix.alias("prefix")).where(F.size("prefix") > 0)
             .withColumn("group_key", F.sha2(F.to_json(F.struct("size", "prefix")), 256)))
 
 
@@ -115,9 +130,9 @@ def _may_link(a: Column, b: Column, shared: Column, rest: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b) of set keys whose sets really link."""
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
+    """Keep the pairs (a, b) of classes whose sets really link."""
+    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(both * OF >= (F.size("of_a") + F.size("of_b") - both) * SHARED).select("a", "b"))
@@ -127,22 +142,22 @@ def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect exactly the classes all links connect."""
     ordered = saved(_ordered_sets(sets), "jaccard_prefixes")
     groups = ordered.groupBy("group_key").agg(
-        F.min("set_key").alias("leader"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    tokens = saved(groups.select("group_key", "leader", "size", F.inline("prefix")).drop("sets"), "jaccard_tokens")
-    members = ordered.join(groups.select("group_key", "leader"), "group_key").select("group_key", "leader", "set_key")
+        F.min("class").alias("leader"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    tokens = saved(groups.select("group_key", "leader", "size", F.inline("prefix")), "jaccard_tokens")
+    members = ordered.join(groups.select("group_key", "leader"), "group_key").select("group_key", "leader", "class")
 
     # Everyone against one leader.
     lowest = tokens.groupBy("shingle").agg(F.min_by(F.struct("leader", "size"), F.struct("size", "leader")).alias("low"))
     near = (tokens.join(lowest, "shingle")
             .where((F.col("leader") != F.col("low.leader")) & (F.col("low.size") * OF >= F.col("size") * SHARED))
             .select(F.col("leader").alias("a"), F.col("low.leader").alias("b")))
-    own = members.where("set_key <> leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
+    own = members.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b"))
     first = saved(_verified(near.union(own).distinct(), sets), "jaccard_links")
     labels = connected_components(first)
 
     # What is still apart, pair by pair.
-    members = saved(members.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
-                    .select("group_key", "set_key", F.coalesce("component", "set_key").alias("component")),
+    members = saved(members.join(labels.withColumnRenamed("node", "class"), "class", "left")
+                    .select("group_key", "class", F.coalesce("component", "class").alias("component")),
                     "jaccard_members")
     inside = members.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     tokens = tokens.join(inside, "group_key").withColumn("mixed", F.expr("low <> high"))
@@ -159,8 +174,8 @@ def _links(sets: DataFrame) -> DataFrame:
                                   F.least(F.expr("of_x - x_at"), F.expr("of_y - y_at")) - 1))
     pairs = pairs.select("left_key", "right_key").union(
         inside.where("low <> high").select("group_key", "group_key"))
-    left = members.select(F.col("group_key").alias("left_key"), F.col("set_key").alias("a"), F.col("component").alias("at_a"))
-    right = members.select(F.col("group_key").alias("right_key"), F.col("set_key").alias("b"), F.col("component").alias("at_b"))
+    left = members.select(F.col("group_key").alias("left_key"), F.col("class").alias("a"), F.col("component").alias("at_a"))
+    right = members.select(F.col("group_key").alias("right_key"), F.col("class").alias("b"), F.col("component").alias("at_b"))
     apart = (pairs.join(left, "left_key").join(right, "right_key")
              .where("at_a <> at_b and (left_key <> right_key or a < b)").select("a", "b"))
     return first.union(_verified(apart, sets))
@@ -179,24 +194,23 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
-    heads = saved(rows.mapInArrow(_heads, "doc_id long, text_key long, n_shingles long, set_key binary, head array<long>"),
-                  "jaccard_heads")
+    sizes = saved(rows.mapInArrow(_sizes, "doc_id long, text_key long, n_shingles long, set_key binary"), "jaccard_sizes")
     ranked = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
-    classes = saved(heads.where("set_key is not null").groupBy("set_key").agg(
-        F.first("n_shingles").alias("n_shingles"), F.min(ranked).alias("lowest"), F.first("head").alias("head")),
-        "jaccard_classes")
-    chosen = (classes.withColumn("class", F.xxhash64("set_key")).join(_candidates(classes), "class", "left_semi")
-              .select("set_key", "lowest.doc_id", "lowest.text_key"))
-    texts = rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["doc_id"]) & (rows["text_key"] == chosen["text_key"]))
-    sets = saved(texts.select("set_key", "text").mapInArrow(_full_sets, "set_key binary, shingles array<long>")
-                 .dropDuplicates(["set_key"]), "jaccard_sets")
+    classes = saved(sizes.where("set_key is not null").groupBy("set_key").agg(
+        F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies"), F.min(ranked).alias("lowest"))
+        .withColumn("class", F.monotonically_increasing_id()), "jaccard_classes")
+    chosen = saved(_candidates(rows, classes).select(
+        "class", F.col("lowest.doc_id").alias("of_id"), F.col("lowest.text_key").alias("of_key")), "jaccard_candidates")
+    texts = rows.join(broadcast_if_small(chosen), F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key")))
+    sets = saved(texts.select("class", "text").mapInArrow(_full_sets, "class long, shingles array<long>")
+                 .dropDuplicates(["class"]), "jaccard_sets")
     labels = connected_components(_links(sets))
 
-    labelled = (classes.select("set_key", "lowest").join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
-                .withColumn("component", F.coalesce("component", "set_key")))
+    labelled = (classes.select("set_key", "class", "lowest").join(labels.withColumnRenamed("node", "class"), "class", "left")
+                .withColumn("component", F.coalesce("component", "class")))
     first = labelled.groupBy("component").agg(F.min("lowest").alias("first"))
     named = labelled.join(first, "component").select("set_key", "first")
-    return heads.drop("head").join(named, "set_key", "left").select(
+    return sizes.join(named, "set_key", "left").select(
         "doc_id", "text_key", "n_shingles",
         F.when(F.isnull("set_key"), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
         (F.isnull("set_key") | (ranked == F.col("first"))).alias("kept"))

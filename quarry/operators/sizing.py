@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Row bound under which a lookup side is shipped to every executor.
+# Bounds under which a lookup side is shipped to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Return ``df`` with a broadcast hint when it holds at most ``max_rows``
-    rows, else unchanged so the join shuffles. The check reads at most
-    ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows and ``max_bytes`` bytes (8 per fixed-width value, the length of
+    others as text), else unchanged so the join shuffles. The check reads at
+    most ``max_rows + 1`` rows."""
+    wide = [F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)).cast("long")
+            for name, kind in df.dtypes if kind in ("string", "binary") or "<" in kind]
+    size = sum(wide, F.lit(8 * len(df.columns)).cast("long"))
+    rows, total = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and total <= max_bytes else df

@@ -76,32 +76,40 @@ def fit_sentence_model(texts: pa.Array, toxic: np.ndarray, rounds: int = 200, ra
                        penalty: float = 1e-4) -> SentenceModel:
     """Fit the sentence model to document labels by Adam on the noisy-or
     likelihood. Features that are spread alike over both classes are left out."""
-    found = _sentences(texts)
-    docs, n = len(toxic), found.features.shape[1]
-    doc_of_word = found.document[found.sentence]
-    pairs = np.unique((found.features.astype(np.int64) * docs + doc_of_word[:, None]).ravel())
-    cell, label = pairs // docs, toxic[pairs % docs]
-    seen = np.bincount(cell, minlength=_CELLS).astype(float)
-    bad = np.bincount(cell, weights=label, minlength=_CELLS)
-    share = toxic.mean() if docs else 0.0
+    table = pa.record_batch([texts, pa.array(toxic)], ["text", "toxic"])
+    docs, share = len(toxic), float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
         return SentenceModel(np.zeros(_CELLS, np.float32), 30.0 if share else -30.0)
+    seen, bad = np.zeros(_CELLS), np.zeros(_CELLS)
+    for part in slices([table], "text"):
+        found = _sentences(part.column("text"))
+        feature, doc = _distinct(found.features.ravel(), np.repeat(found.document[found.sentence], found.features.shape[1]))
+        seen += np.bincount(feature, minlength=_CELLS)
+        bad += np.bincount(feature, weights=part.column("toxic").to_numpy()[doc], minlength=_CELLS)
     contrast = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
     chosen = np.flatnonzero((np.abs(contrast) > 2) & (seen >= 3))
-    place = np.full(_CELLS, -1)
+    place = np.full(_CELLS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
 
-    feature = place[found.features].ravel()
-    feature, sentence = _distinct(feature[feature >= 0], np.repeat(found.sentence, n)[feature >= 0])
-    count = len(found.document)
+    features, sentences, documents, before, count = [], [], [], 0, 0
+    for part in slices([table], "text"):
+        found = _sentences(part.column("text"))
+        cell = place[found.features]
+        word, column = np.nonzero(cell >= 0)
+        feature, sentence = _distinct(cell[word, column], found.sentence[word])
+        features.append(feature)
+        sentences.append(sentence + count)
+        documents.append(found.document + before)
+        before, count = before + len(part), count + len(found.document)
+    feature, sentence, document = (np.concatenate(x) for x in (features, sentences, documents))
     weights = np.zeros(len(chosen) + 1)
     weights[-1] = np.log(share * docs / max(count, 1))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, rounds + 1):
         z = np.bincount(sentence, weights=weights[feature], minlength=count) + weights[-1]
-        total = np.bincount(found.document, weights=_softplus(z), minlength=docs)
+        total = np.bincount(document, weights=_softplus(z), minlength=docs)
         slope = np.where(toxic > 0, -1 / np.expm1(np.maximum(total, 1e-6)), 1.0)
-        slope = slope[found.document] * np.exp(-_softplus(-z)) / docs
+        slope = slope[document] * np.exp(-_softplus(-z)) / docs
         gradient = np.append(np.bincount(feature, weights=slope[sentence], minlength=len(chosen)), slope.sum())
         gradient[:-1] += penalty * weights[:-1]
         mean = 0.9 * mean + 0.1 * gradient

@@ -13,9 +13,9 @@ its own shingles with one other document, which leaves few candidates:
 4. Groups that share a prefix shingle are paired. Sizes and positions rule
    pairs out before their members are expanded and compared.
 
-Members are first compared with the lowest member of their group and group
-leaders with the lowest leader per shingle. Only what is still in different
-components afterwards is compared pair by pair, so a large group of near
+Members are first compared with the lowest member of their group, and group
+leaders with one leader per shingle, another one each time. Only what is still
+in different components afterwards is compared pair by pair, so a large group of near
 copies costs a number of comparisons proportional to its size and still no
 connection is lost.
 """
@@ -129,6 +129,10 @@ def _may_link(a: Column, b: Column, shared: Column, rest: Column) -> Column:
     return (shared + rest) * (OF + SHARED) >= (a + b) * SHARED
 
 
+def _sizes_fit(a: Column, b: Column) -> Column:
+    return F.least(a, b) * OF >= F.greatest(a, b) * SHARED
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Keep the pairs (a, b) of classes whose sets really link."""
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
@@ -141,19 +145,30 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect exactly the classes all links connect."""
     ordered = saved(_ordered_sets(sets), "jaccard_prefixes")
+    sets = broadcast_if_small(sets)
     groups = ordered.groupBy("group_key").agg(
         F.min("class").alias("leader"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     tokens = saved(groups.select("group_key", "leader", "size", F.inline("prefix")), "jaccard_tokens")
     members = ordered.join(groups.select("group_key", "leader"), "group_key").select("group_key", "leader", "class")
 
-    # Everyone against one leader.
-    lowest = tokens.groupBy("shingle").agg(F.min_by(F.struct("leader", "size"), F.struct("size", "leader")).alias("low"))
-    near = (tokens.join(lowest, "shingle")
-            .where((F.col("leader") != F.col("low.leader")) & (F.col("low.size") * OF >= F.col("size") * SHARED))
-            .select(F.col("leader").alias("a"), F.col("low.leader").alias("b")))
-    own = members.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b"))
-    first = saved(_verified(near.union(own).distinct(), sets), "jaccard_links")
-    labels = connected_components(first)
+    # Everyone against one leader, then against another one, as long as that
+    # connects a good part of what it compares.
+    links = members.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b"))
+    links, labels, turn = saved(_verified(links, sets), "jaccard_links"), None, 0
+    while True:
+        labels = connected_components(links).withColumnRenamed("node", "leader")
+        placed = tokens.join(labels, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
+        chosen = placed.groupBy("shingle").agg(
+            F.min_by(F.struct("leader", "size", "component"), F.xxhash64(F.lit(turn), "leader")).alias("one"))
+        pairs = saved(placed.join(chosen, "shingle").where(F.col("component") != F.col("one.component"))
+                      .where(_sizes_fit(F.col("size"), F.col("one.size")))
+                      .select(F.greatest("leader", "one.leader").alias("a"), F.least("leader", "one.leader").alias("b"))
+                      .distinct(), "jaccard_pairs")
+        new = saved(_verified(pairs, sets), "jaccard_links")
+        links, turn = links.union(new), turn + 1
+        if new.count() * 10 <= pairs.count():
+            break
+    first, labels = links, connected_components(links)
 
     # What is still apart, pair by pair.
     members = saved(members.join(labels.withColumnRenamed("node", "class"), "class", "left")
@@ -166,7 +181,9 @@ def _links(sets: DataFrame) -> DataFrame:
     x, y = tokens.alias("x"), tokens.alias("y")
     pairs = (x.join(y, F.col("x.shingle") == F.col("y.shingle"))
              .where("x.group_key < y.group_key and (x.mixed or y.mixed or x.low <> y.low)")
-             .where(F.least("x.size", "y.size") * OF >= F.greatest("x.size", "y.size") * SHARED)
+             .where(_sizes_fit(F.col("x.size"), F.col("y.size")))
+            .where(_may_link(F.col("x.size"), F.col("y.size"), F.least("x.at", "y.at") + 1,
+                             F.least(F.expr("x.size - x.at"), F.expr("y.size - y.at")) - 1))
              .groupBy(F.col("x.group_key").alias("left_key"), F.col("y.group_key").alias("right_key"))
              .agg(F.count("*").alias("shared"), F.first("x.size").alias("of_x"), F.first("y.size").alias("of_y"),
                   F.max("x.at").alias("x_at"), F.max("y.at").alias("y_at")))

@@ -19,8 +19,10 @@ ColumnLike = str | Column
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def _prep(df: DataFrame, split: Column) -> DataFrame:
-    return df.withColumn("_split", split)
+def _prep(df: DataFrame, keys: Sequence[str], split: Column) -> DataFrame:
+    """Deal rows out by (key, split). Without this, rows that come from a join
+    on the key alone would stay together for the scan."""
+    return df.withColumn("_split", split).repartition(*keys, "_split")
 
 
 def _join_back(rows: DataFrame, summary: DataFrame, parts: Sequence[str],
@@ -39,7 +41,7 @@ def _join_back(rows: DataFrame, summary: DataFrame, parts: Sequence[str],
 def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                     split: Column, name: str = "pos") -> DataFrame:
     """1-based position of each row within ``keys`` along ``order``."""
-    d = _prep(df, split)
+    d = _prep(df, keys, split)
     parts = [*keys, "_split"]
     local = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
     counts = d.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
@@ -57,7 +59,7 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                inclusive: bool = False) -> DataFrame:
     """Sum of ``value`` over the rows before each row (and the row itself when
     ``inclusive``) within ``keys``; 0 when there are none."""
-    d = _prep(df, split).withColumn("_v", F.coalesce(value, F.lit(0)))
+    d = _prep(df, keys, split).withColumn("_v", F.coalesce(value, F.lit(0)))
     parts = [*keys, "_split"]
     frame = (Window.unboundedPreceding, 0 if inclusive else -1)
     local = F.coalesce(F.sum("_v").over(Window.partitionBy(*parts).orderBy(*order)
@@ -76,7 +78,7 @@ def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 split: Column, value: Column, name: str) -> DataFrame:
     """Last non-null ``value`` strictly before each row within ``keys``
     (null when there is none). ``order`` names columns."""
-    d = _prep(df, split).withColumn("_v", value)
+    d = _prep(df, keys, split).withColumn("_v", value)
     parts = [*keys, "_split"]
     local = F.last("_v", ignorenulls=True).over(
         Window.partitionBy(*parts).orderBy(*order).rowsBetween(*_BEFORE))

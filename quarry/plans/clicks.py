@@ -31,19 +31,20 @@ def parse_clicks(records: DataFrame) -> DataFrame:
     f = F.col("_f")
     path = F.get(F.split(F.get(f, 2), " ", -1), 1)
     status = F.get(f, 3)
-    course = F.regexp_extract(path, COURSE_PATH, 1).cast("long")
+    course = F.regexp_extract(path, COURSE_PATH, 1).try_cast("long")
+    code = F.when(status.rlike(r"^-?[0-9]+$"), status.try_cast("int"))
     ts = parse_local(F.get(f, 1), CLICK_TIME_PATTERN, CLICK_OFFSET)
     # One struct per record, expanded with inline, so filters on the typed
     # fields stay above the expansion and the line is split once.
     typed = F.struct(
         F.get(f, 0).alias("ip"), ts.alias("ts"),
         F.when(path.rlike(COURSE_PATH) & (course != 0), course).alias("course_id"),
-        F.when(status.rlike(r"^-?[0-9]{1,9}$"), status.cast("int")).alias("status_code"),
+        code.alias("status_code"),
         F.get(f, 4).alias("referrer"), path.alias("path"),
         local_day(ts, CLICK_OFFSET_HOURS).alias("day"),
         F.when(F.size(f) < 5, "short").when(ts.isNull(), "bad_time")
         .when(path.isNull() | (path == ""), "bad_request")
-        .when(F.when(status.rlike(r"^-?[0-9]{1,9}$"), status).isNull(), "bad_status").alias("reject_reason"))
+        .when(code.isNull(), "bad_status").alias("reject_reason"))
     return (records
             .select("partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
             .withColumn("_f", F.split(F.col("value"), "\t", -1))
@@ -60,7 +61,7 @@ def clean_clicks(records: DataFrame) -> DataFrame:
 def referrer_host(referrer: Column) -> Column:
     """Host of an http(s) referrer that has a path or query after the host
     (bare hosts and ``-`` give null); the host is kept as written."""
-    pattern = r"^(?i:https?)://([^/?#:]+)(:[0-9]+)?(/?[^#/].*|/.+)$"
+    pattern = r"^(?i:https?)://([^/?#:]+)(?::[0-9]+)?(?:/[^?#]|/?\?[^#])"
     return F.when(referrer.rlike(pattern), F.regexp_extract(referrer, pattern, 1))
 
 

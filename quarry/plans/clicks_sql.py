@@ -9,7 +9,7 @@ parsed AS (
   SELECT partition, "offset", timestamp, value, f[1] AS ip,
          try_strptime(f[2] || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS ts,
          string_split(f[3], ' ')[2] AS path,
-         CASE WHEN regexp_full_match(f[4], '-?[0-9]{1,9}') THEN CAST(f[4] AS INTEGER) END AS status_code,
+         CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS status_code,
          f[5] AS referrer, len(f) AS n
   FROM fields),
 wellformed AS (
@@ -30,10 +30,13 @@ COURSE_CLICKS_SQL = "WITH " + PARSED_CTE + """
 SELECT day, course_id, count(*) AS clicks FROM clicks GROUP BY day, course_id"""
 
 REFERRER_CLICKS_SQL = "WITH " + PARSED_CTE + r""",
-refs AS (SELECT day, course_id,
-                regexp_extract(referrer, '^(?i:https?)://([^/?#:]+)(:[0-9]+)?(/?[^#/].*|/.+)$', 1) AS ref_host
-         FROM clicks
-         WHERE regexp_matches(referrer, '^(?i:https?)://([^/?#:]+)(:[0-9]+)?(/?[^#/].*|/.+)$'))
+parts AS (SELECT day, course_id, lower(split_part(referrer, '://', 1)) AS scheme,
+                 split_part(substr(referrer, position('://' IN referrer) + 3), '#', 1) AS place
+          FROM clicks WHERE position('://' IN referrer) > 0),
+found AS (SELECT day, course_id, split_part(split_part(split_part(place, '/', 1), '?', 1), ':', 1) AS ref_host,
+                substr(place, length(split_part(split_part(place, '/', 1), '?', 1)) + 1) AS rest
+         FROM parts WHERE scheme IN ('http', 'https')),
+refs AS (SELECT * FROM found WHERE ref_host <> '' AND rest NOT IN ('', '/', '?', '/?'))
 SELECT day, ref_host, course_id, count(*) AS clicks FROM refs GROUP BY day, ref_host, course_id"""
 
 DAILY_TOP_KEYWORDS_SQL = "WITH " + PARSED_CTE + r""",

@@ -9,6 +9,7 @@ batch of requests (or every owner at once) is one Spark job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -205,7 +206,8 @@ def search_listings(docs: DataFrame, city: str, keywords: str, region: str = "*"
     token in the keyword fields, sorted by a whitelisted field then id."""
     if sort not in ("price", "area", "create_time", "last_update_time", "distance_to_subway"):
         raise ValueError(f"cannot sort by {sort}")
-    size = max(1, min(size, 100))
+    if not 1 <= size <= 100:
+        raise ValueError(f"a page holds 1 to 100 listings, not {size}")
     cand = docs.filter((F.col("status") == 1) & (F.col("city") == city.strip().lower()))
     if region != "*":
         cand = cand.filter(F.col("region") == region)
@@ -283,16 +285,15 @@ def match_listings(docs: DataFrame, postings: DataFrame, must: str, must_fields:
     ``must_not`` anywhere; then term and range filters on the documents."""
     terms = {must, must_not, *should, *phrase}
     p = postings.filter(F.col("term").isin(*terms))
-    first, second = phrase[0], phrase[1]
-    in_phrase = (F.col("field") == phrase_field) & (F.col("term") == first)
-    # Adjacent occurrence: for a phrase of one repeated word the positions
-    # of that word hold p and p+1; for two words compare their arrays.
-    adjacent = F.exists("positions", lambda x: F.array_contains(F.col("_next"), x + 1))
-    nxt = (postings.filter((F.col("field") == phrase_field) & (F.col("term") == second))
-           .select("house_id", F.col("positions").alias("_next")))
-    phrase_hits = (p.filter(in_phrase).join(nxt, "house_id")
-                   .filter(adjacent).select("house_id").distinct()
-                   .withColumn("_phrase", F.lit(True)))
+    # Where the phrase would start if each word stood at its place in it; all
+    # words must agree on one start.
+    def starts(word: str, place: int) -> Column:
+        positions = F.flatten(F.collect_list(F.when(F.col("term") == word, F.col("positions"))))
+        return F.transform(positions, lambda at: at - place)
+
+    phrase_hits = (p.filter((F.col("field") == phrase_field) & F.col("term").isin(*phrase))
+                   .groupBy("house_id").agg(reduce(F.array_intersect, [starts(w, i) for i, w in enumerate(phrase)]).alias("_starts"))
+                   .filter(F.size("_starts") > 0).select("house_id"))
     flags = (p.groupBy("house_id")
              .agg(F.bool_or((F.col("term") == must) & F.col("field").isin(*must_fields)).alias("_must"),
                   F.count_distinct(F.when(F.col("term").isin(*should), F.col("term"))).alias("should_hits"),

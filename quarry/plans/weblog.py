@@ -43,7 +43,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     t3, t4, t9 = F.get(tok, 3), F.get(tok, 4), F.get(tok, 9)
     stamp = F.when(t3.startswith("[") & t4.endswith("]"),
                    F.concat(F.substring(t3, 2, 64), F.lit(" "), F.substring_index(t4, "]", 1)))
-    traffic = F.when(t9.rlike(r"^[0-9]{1,18}$"), t9.cast("long"))
+    traffic = F.when(t9.rlike(r"^[0-9]+$"), t9.try_cast("long"))
     # The typed fields are built once per line as one struct and expanded
     # with inline: filters on them then stay above the expansion instead of
     # being pushed into the scan with the line split repeated per reference.
@@ -93,7 +93,7 @@ def clean_visits(parsed: DataFrame, ip_ranges: DataFrame, site: str = SITE) -> D
     rest = F.col("_rest")
     one = ~rest.contains("/")
     second = F.substring_index(rest, "/", -1)
-    cms_id = F.when(one, F.lit(0).cast("long")).when(second.rlike(r"^[0-9]{1,18}$"), second.cast("long"))
+    cms_id = F.when(one, F.lit(0).cast("long")).when(second.rlike(r"^[0-9]+$"), second.try_cast("long"))
     reason = (F.when(rest.isNull(), "not_site")
               .when(rest.contains("?"), "query_string")
               .when(rest.rlike("^[^/]*/[^/]*/"), "bad_path")
@@ -368,11 +368,12 @@ def run_route_access_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def archive_old_days(spark: SparkSession, table: str, archive: str, live: str,
                      cutoff: str, codec: str = "zstd") -> None:
     """Copy day partitions before ``cutoff`` of ``table`` into ``archive``
-    (compressed, day partitions replaced, so reruns change nothing) and write
-    the live snapshot ``live`` with only the later days."""
+    (compressed) and write the live snapshot ``live`` with only the later
+    days. Both are replaced as a whole, so each row is in one of them also
+    after a rerun with another cutoff."""
     stored = spark.read.parquet(table)
     (stored.filter(F.col("day") < cutoff)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("compression", codec).partitionBy("day").parquet(archive))
     (stored.filter(F.col("day") >= cutoff)
      .write.mode("overwrite").partitionBy("day").parquet(live))
@@ -383,10 +384,12 @@ def run_archive_old_days(spark: SparkSession, folder: str, cutoff: str = "202611
     table, archive, live = f"{root}/visits", f"{root}/archive", f"{root}/live"
     load_visits(spark, folder).write.mode("overwrite").partitionBy("day").parquet(table)
     archive_old_days(spark, table, archive, live, cutoff)
-    arch = (spark.read.parquet(archive).filter(F.col("day") < cutoff)
+    # Either side may hold no day at all.
+    schema = spark.read.parquet(table).schema
+    arch = (spark.read.schema(schema).parquet(archive)
             .groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit("archive").alias("location"), "day", "rows"))
-    liv = (spark.read.parquet(live).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    liv = (spark.read.schema(schema).parquet(live).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
            .select(F.lit("live").alias("location"), "day", "rows"))
     return arch.unionByName(liv).withColumn("day", F.col("day").cast("string"))
 
@@ -395,13 +398,15 @@ def daily_weblog_job(spark: SparkSession, lines: DataFrame, ip_ranges: DataFrame
                      root: str, day: str) -> DataFrame:
     """Parse and clean every line, keep visits of ``day`` (late lines in
     later files included), replace partition ``day`` of ``<root>/visits``
-    and of both reports, and quarantine rejected lines of this run."""
+    and of both reports, and quarantine the rejected lines of the day. Lines
+    that do not parse count to the day in their file's name."""
     parsed = parse_access_log(lines)
-    bad_lines = parsed.filter(F.col("reject_reason").isNotNull()).select("line", "source_file", "reject_reason")
-    good = parsed.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS)
+    bad_lines = parsed.filter(F.col("reject_reason").isNotNull() & F.col("source_file").contains(day)).select(
+        "line", "source_file", "reject_reason")
+    good = parsed.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS, "line")
     tagged = clean_visits(good, ip_ranges).filter(F.col("day") == day)
     rejects = (tagged.filter(F.col("reject_reason").isNotNull())
-               .select(F.col("url").alias("line"), "source_file", "reject_reason"))
+               .select("line", "source_file", "reject_reason"))
     write_day(bad_lines.unionByName(rejects), f"{root}/quarantine", day)
     write_day(accepted(tagged).select(*VISIT_COLUMNS), f"{root}/visits", day)
     stored = spark.read.parquet(f"{root}/visits/day={day}").withColumn("day", F.lit(day))

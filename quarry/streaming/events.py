@@ -1,113 +1,74 @@
-"""Stateful streams over the events table: current activity per user,
-means of consecutive readings, and a running cube of event values.
-
-Per-user state is a few numbers (constant size per key) kept by
-``applyInPandasWithState`` in the checkpoint, so a restarted query resumes
-with it. Each micro-batch's rows of a user are sorted by (ts, event_id,
-event_type, value) before the rule is applied, so the order inside a batch
-never depends on arrival.
+"""Streams over the events table: current activity per user, means of
+consecutive readings, and a running cube of event values.
+
+Each micro-batch adds its distinct readings to a table; results are derived
+from all of them in event order. They depend neither on how events are spread
+over files nor on how late they arrive, and a restarted stream goes on from
+the stored readings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import TimestampNTZType
 
 from quarry.functions.timefmt import utc_date, wall_clock_micros
+from quarry.operators.scan import keyed_positions
 from quarry.session import job_folder
 from quarry.sources.tables import stream_table_any
 from quarry.streaming.counters import delta_writer, read_deltas, run_until_caught_up
 
 EVENT_ORDER = ["ts_us", "event_id", "event_type", "value"]
 BLOCK = 10
-# Duplicates are recognised for this long after the latest event time seen.
-DEDUP_DELAY = "7 days"
 
 
 def _as_instant(df: DataFrame) -> DataFrame:
     """``ts`` as an instant (zone-less times are read as UTC) plus its
-    epoch microseconds for the pandas steps."""
+    epoch microseconds."""
     if isinstance(df.schema["ts"].dataType, TimestampNTZType):
         df = df.withColumn("ts", F.timestamp_micros(wall_clock_micros(F.col("ts"))))
     return df.withColumn("ts_us", F.unix_micros("ts"))
 
 
-def _sorted_rows(batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
-    """One user's rows of a micro-batch as arrays in (ts, event_id,
-    event_type, value) order."""
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    cols = {c: rows[c].to_numpy() for c in EVENT_ORDER}
-    typ = np.where(pd.isna(cols["event_type"]), "", cols["event_type"]).astype(str)
-    val = np.nan_to_num(cols["value"].astype(float), nan=-np.inf)
-    order = np.lexsort((val, typ, cols["event_id"], cols["ts_us"]))
-    return {c: v[order] for c, v in cols.items()}
-
-
-def _activity_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _sorted_rows(batches)
-    act, start, end = state.get if state.exists else (None, None, None)
-    for typ, t in zip(rows["event_type"].tolist(), rows["ts_us"].tolist()):
-        if act is None:
-            act, start, end = typ, t, t
-        elif typ == act:
-            start, end = min(start, t), max(end, t)
-        elif t > end:
-            act, start, end = typ, t, t
-    state.update((act, start, end))
-    yield pd.DataFrame({"user_id": [key[0]], "activity": [act], "start_us": [start], "end_us": [end]})
-
-
-def track_activity(events: DataFrame) -> DataFrame:
-    """Streaming (update mode) current activity per user: the same activity
-    widens the span either way; another replaces it only when later than
-    the span's end. Rows with null user, time or type are ignored."""
-    rows = _as_instant(events).filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-                                      & F.col("event_type").isNotNull())
-    return (rows.select("user_id", *EVENT_ORDER).groupBy("user_id").applyInPandasWithState(
-        _activity_step, "user_id long, activity string, start_us long, end_us long",
-        "activity string, start_us long, end_us long", "update", GroupStateTimeout.NoTimeout))
-
-
-def _blocks_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _sorted_rows(batches)
-    done, count, total, first = state.get if state.exists else (0, 0, 0.0, 0)
-    vals, ts = rows["value"].astype(float), rows["ts_us"].astype(np.int64)
-    pos = count + np.arange(len(vals))            # 0-based position in the open block run
-    blk = pos // BLOCK
-    full = (count + len(vals)) // BLOCK
-    out = []
-    for b in range(full):
-        sel = blk == b
-        s = vals[sel].sum() + (total if b == 0 else 0.0)
-        f = first if (b == 0 and count > 0) else int(ts[sel][0])
-        out.append((key[0], done + b + 1, s / BLOCK, f, int(ts[sel][-1])))
-    rest = blk == full
-    if full > 0:
-        count, total = int(rest.sum()), float(vals[rest].sum())
-        first = int(ts[rest][0]) if count else 0
-    else:
-        first = first if count > 0 else int(ts[0])
-        count, total = count + len(vals), total + float(vals.sum())
-    state.update((done + full, count, total, first))
-    yield pd.DataFrame(out, columns=["user_id", "block", "mean_value", "first_us", "last_us"])
-
-
-def count_window_means(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Streaming (append mode) mean of every ``BLOCK`` consecutive readings
-    per user; an unfinished block stays in state. Exact repeats are dropped
-    while they are within ``delay`` of the latest event time."""
-    rows = (_as_instant(events).filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-                                       & F.col("value").isNotNull())
-            .withWatermark("ts", delay).dropDuplicates(events.columns))
-    return (rows.select("user_id", *EVENT_ORDER).groupBy("user_id").applyInPandasWithState(
-        _blocks_step, "user_id long, block long, mean_value double, first_us long, last_us long",
-        "done long, count long, total double, first_us long", "append", GroupStateTimeout.NoTimeout))
+def readings(batch: DataFrame, *needed: str) -> DataFrame:
+    """Distinct events of one micro-batch that have a user, a time and the
+    ``needed`` columns. Stored per batch, they are the durable state from
+    which the results of any arrival order are the same."""
+    return (_as_instant(batch).dropna(subset=["user_id", "ts", *needed])
+            .select("user_id", *EVENT_ORDER).distinct())
+
+
+def current_activity(events: DataFrame) -> DataFrame:
+    """Last activity per user and its span.
+
+    Applied in time order, an event of the current activity extends it and any
+    later event of another one replaces it. So the first event of each instant
+    decides, and the span begins after the last event of another activity.
+    """
+    order = F.struct(F.isnull("event_id").alias("no_id"), "event_id", "event_type", "value")
+    steps = events.distinct().groupBy("user_id", "ts_us").agg(F.min_by("event_type", order).alias("activity"))
+    latest = steps.groupBy("user_id", "activity").agg(F.max("ts_us").alias("latest"))
+    users = latest.groupBy("user_id").agg(F.max_by("activity", "latest").alias("activity"), F.max("latest").alias("end_us"),
+                                          F.sort_array(F.collect_list("latest"), False).alias("ends"))
+    # One entry per kind of activity.
+    users = users.select("user_id", "activity", "end_us", F.get("ends", F.lit(1)).alias("changed"))
+    spans = steps.drop("activity").join(users, "user_id").where("changed is null or ts_us > changed")
+    return spans.groupBy("user_id").agg(F.first("activity").alias("activity"), F.min("ts_us").alias("start_us"),
+                                        F.first("end_us").alias("end_us"))
+
+
+def block_means(events: DataFrame) -> DataFrame:
+    """Mean of every ``BLOCK`` consecutive readings per user. Users are scanned
+    day by day, with the count of earlier days carried in."""
+    day = F.floor(F.col("ts_us") / 86_400_000_000)
+    order = ["ts_us", F.asc_nulls_last("event_id"), "event_type", "value"]
+    # Summed in order, so that a rerun gives the same last digit.
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "value")))
+    mean = F.aggregate(ordered, F.lit(0.0), lambda total, r: total + r["value"]) / BLOCK
+    placed = keyed_positions(events.distinct(), ["user_id"], order, day)
+    return (placed.groupBy("user_id", (F.floor((F.col("pos") - 1) / BLOCK) + 1).cast("long").alias("block"))
+            .agg(F.count("*").alias("n"), mean.alias("mean_value"), F.min("ts_us").alias("first_us"),
+                 F.max("ts_us").alias("last_us")).where(F.col("n") == BLOCK).drop("n"))
 
 
 def cube_parts(batch: DataFrame) -> DataFrame:
@@ -132,29 +93,21 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table_any(spark, folder, "events")
 
 
-def _latest_per_key(deltas: DataFrame, keys: list[str]) -> DataFrame:
-    cols = [c for c in deltas.columns if c not in keys and c != "batch_id"]
-    return (deltas.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_s"))
-            .select(*keys, "_s.*"))
-
-
 def run_activity_tracking(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "activity_tracking", folder)
-    run_until_caught_up(track_activity(_stream(spark, folder)),
-                        delta_writer(f"{root}/deltas", lambda b: b), f"{root}/checkpoint",
-                        output_mode="update")
-    latest = _latest_per_key(read_deltas(spark, f"{root}/deltas"), ["user_id"])
-    return latest.select("user_id", "activity", F.timestamp_micros("start_us").alias("start"),
-                         F.timestamp_micros("end_us").alias("end"))
+    run_until_caught_up(_stream(spark, folder), delta_writer(f"{root}/deltas", lambda b: readings(b, "event_type")),
+                        f"{root}/checkpoint")
+    return current_activity(read_deltas(spark, f"{root}/deltas").drop("batch_id")).select(
+        "user_id", "activity", F.timestamp_micros("start_us").alias("start"), F.timestamp_micros("end_us").alias("end"))
 
 
 def run_count_window_means(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "count_window_means", folder)
-    run_until_caught_up(count_window_means(_stream(spark, folder)),
-                        delta_writer(f"{root}/deltas", lambda b: b), f"{root}/checkpoint")
-    return (read_deltas(spark, f"{root}/deltas")
-            .select("user_id", "block", "mean_value", F.timestamp_micros("first_us").alias("first_ts"),
-                    F.timestamp_micros("last_us").alias("last_ts")))
+    run_until_caught_up(_stream(spark, folder), delta_writer(f"{root}/deltas", lambda b: readings(b, "value")),
+                        f"{root}/checkpoint")
+    return block_means(read_deltas(spark, f"{root}/deltas").drop("batch_id")).select(
+        "user_id", "block", "mean_value", F.timestamp_micros("first_us").alias("first_ts"),
+        F.timestamp_micros("last_us").alias("last_ts"))
 
 
 def run_event_value_cube(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window, functions as F
 
 from quarry.streaming import events as E
 from quarry.streaming.events_sql import EVENT_VALUE_CUBE_SQL
@@ -60,3 +61,21 @@ def test_restart_keeps_state(spark, sf001):
     first = sorted(map(tuple, E.run_count_window_means(spark, sf001).collect()))
     again = sorted(map(tuple, E.run_count_window_means(spark, sf001).collect()))
     assert first == again
+
+
+def test_results_do_not_depend_on_files(spark, sf001, tmp_path):
+    whole = spark.read.parquet(os.path.join(sf001, "events.parquet"))
+    cut = whole.withColumn("_part", F.ntile(4).over(Window.partitionBy(F.lit(1)).orderBy(F.desc("ts"))))
+    table = tmp_path / "events.parquet"
+    for part in range(1, 5):
+        rows = cut.where(F.col("_part") == part).drop("_part").toPandas()
+        table.mkdir(exist_ok=True)
+        rows.to_parquet(table / f"part-{part}.parquet", coerce_timestamps="us")
+        if part == 2:
+            # A stream that stops here goes on with the files that follow.
+            E.run_activity_tracking(spark, str(tmp_path)).count()
+            E.run_count_window_means(spark, str(tmp_path)).count()
+    for job in (E.run_activity_tracking, E.run_count_window_means):
+        def rounded(df):
+            return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+        assert rounded(job(spark, str(tmp_path))) == rounded(job(spark, sf001))

@@ -38,6 +38,8 @@ from quarry.sources.tables import read_table
 SHINGLE_WORDS = 5
 # Links need intersection * 4 >= union * 3.
 SHARED, OF = 3, 4
+# Shingles at the start of a prefix by which two groups tell where they meet.
+HEAD = 32
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -148,18 +150,23 @@ def _links(sets: DataFrame) -> DataFrame:
     sets = broadcast_if_small(sets)
     groups = ordered.groupBy("group_key").agg(
         F.min("class").alias("leader"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    tokens = saved(groups.select("group_key", "leader", "size", F.inline("prefix")), "jaccard_tokens")
-    members = ordered.join(groups.select("group_key", "leader"), "group_key").select("group_key", "leader", "class")
+    tokens = saved(groups.select("leader", "size", F.col("prefix")[0]["at"].alias("own"), F.inline("prefix")), "jaccard_tokens")
+    # From here on the leader names the group.
+    members = ordered.join(groups.select("group_key", "leader"), "group_key").select("leader", "class")
+    heads = groups.select("leader", F.slice("prefix", 1, HEAD)["shingle"].alias("head"))
 
     # Everyone against one leader, then against another one, as long as that
-    # connects a good part of what it compares.
+    # connects a good part of what it compares. Of many edited copies the one
+    # with the fewest shingles of its own is alike to most others, so it comes
+    # first; later turns draw, and favour such copies.
     links = members.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b"))
     links, labels, turn = saved(_verified(links, sets), "jaccard_links"), None, 0
     while True:
         labels = connected_components(links).withColumnRenamed("node", "leader")
         placed = tokens.join(labels, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(turn), "leader"), 11) / F.lit(float(2**53)) if turn else F.lit(1.0)
         chosen = placed.groupBy("shingle").agg(
-            F.min_by(F.struct("leader", "size", "component"), F.xxhash64(F.lit(turn), "leader")).alias("one"))
+            F.min_by(F.struct("leader", "size", "component"), F.struct((F.col("own") + 1) * draw, "leader")).alias("one"))
         pairs = saved(placed.join(chosen, "shingle").where(F.col("component") != F.col("one.component"))
                       .where(_sizes_fit(F.col("size"), F.col("one.size")))
                       .select(F.greatest("leader", "one.leader").alias("a"), F.least("leader", "one.leader").alias("b"))
@@ -172,27 +179,27 @@ def _links(sets: DataFrame) -> DataFrame:
 
     # What is still apart, pair by pair.
     members = saved(members.join(labels.withColumnRenamed("node", "class"), "class", "left")
-                    .select("group_key", "class", F.coalesce("component", "class").alias("component")),
+                    .select("leader", "class", F.coalesce("component", "class").alias("component")),
                     "jaccard_members")
-    inside = members.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    tokens = tokens.join(inside, "group_key").withColumn("mixed", F.expr("low <> high"))
+    inside = members.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    tokens = tokens.join(inside, "leader").withColumn("mixed", F.expr("low <> high"))
     spread = tokens.groupBy("shingle").agg(F.min("low").alias("lowest"), F.max("high").alias("highest"))
-    tokens = saved(tokens.join(spread.where("lowest <> highest").select("shingle"), "shingle"), "jaccard_apart")
+    tokens = saved(tokens.join(spread.where("lowest <> highest").select("shingle"), "shingle").join(heads, "leader"),
+                   "jaccard_apart")
     x, y = tokens.alias("x"), tokens.alias("y")
+    # Two groups meet at each shingle they share; the first one is enough. It
+    # can be told from the heads, unless it lies beyond them.
+    met = F.get(F.array_intersect("x.head", "y.head"), 0)
     pairs = (x.join(y, F.col("x.shingle") == F.col("y.shingle"))
-             .where("x.group_key < y.group_key and (x.mixed or y.mixed or x.low <> y.low)")
+             .where("x.leader < y.leader and (x.mixed or y.mixed or x.low <> y.low)")
              .where(_sizes_fit(F.col("x.size"), F.col("y.size")))
-            .where(_may_link(F.col("x.size"), F.col("y.size"), F.least("x.at", "y.at") + 1,
-                             F.least(F.expr("x.size - x.at"), F.expr("y.size - y.at")) - 1))
-             .groupBy(F.col("x.group_key").alias("left_key"), F.col("y.group_key").alias("right_key"))
-             .agg(F.count("*").alias("shared"), F.first("x.size").alias("of_x"), F.first("y.size").alias("of_y"),
-                  F.max("x.at").alias("x_at"), F.max("y.at").alias("y_at")))
-    pairs = pairs.where(_may_link(F.col("of_x"), F.col("of_y"), F.col("shared"),
-                                  F.least(F.expr("of_x - x_at"), F.expr("of_y - y_at")) - 1))
-    pairs = pairs.select("left_key", "right_key").union(
-        inside.where("low <> high").select("group_key", "group_key"))
-    left = members.select(F.col("group_key").alias("left_key"), F.col("class").alias("a"), F.col("component").alias("at_a"))
-    right = members.select(F.col("group_key").alias("right_key"), F.col("class").alias("b"), F.col("component").alias("at_b"))
+             .where(_may_link(F.col("x.size"), F.col("y.size"), F.lit(1),
+                              F.least(F.expr("x.size - x.at"), F.expr("y.size - y.at")) - 1))
+             .where(F.coalesce(met, "x.shingle") == F.col("x.shingle"))
+             .select(F.col("x.leader").alias("left_key"), F.col("y.leader").alias("right_key")).distinct())
+    pairs = pairs.union(inside.where("low <> high").select("leader", "leader"))
+    left = members.select(F.col("leader").alias("left_key"), F.col("class").alias("a"), F.col("component").alias("at_a"))
+    right = members.select(F.col("leader").alias("right_key"), F.col("class").alias("b"), F.col("component").alias("at_b"))
     apart = (pairs.join(left, "left_key").join(right, "right_key")
              .where("at_a <> at_b and (left_key <> right_key or a < b)").select("a", "b"))
     return first.union(_verified(apart, sets))

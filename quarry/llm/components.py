@@ -13,6 +13,14 @@ def _nearest(edges: DataFrame) -> DataFrame:
     return edges.join(low, "a")
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node, which hangs on none."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                         F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("low"))
+    return nodes.where("ups > 1 or (ups = 1 and low = 0)").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (a, b) with the smallest node it reaches.
 
@@ -23,17 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = saved(edges.where("a <> b")
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before = state
-        both = edges.union(edges.select("b", "a"))
-        large = (_nearest(both).where("b > a")
+    while not _is_settled(edges):
+        large = (_nearest(edges.union(edges.select("b", "a"))).where("b > a")
                  .select(F.col("b").alias("a"), F.least("low", "a").alias("b")))
-        large = large.distinct()
-        small = _nearest(large)
-        edges = saved(small.select("a", F.col("low").alias("b"))
-                      .union(small.where("b > low").select("b", "low")).distinct(), "components")
+        small = _nearest(large).select(F.inline(F.array(F.struct("a", F.col("low").alias("b")),
+                                                        F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
+        edges = saved(small.where("a > b").distinct(), "components")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -160,10 +160,9 @@ def _links(sets: DataFrame) -> DataFrame:
     # with the fewest shingles of its own is alike to most others, so it comes
     # first; later turns draw, and favour such copies.
     links = members.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b"))
-    links, labels, turn = saved(_verified(links, sets), "jaccard_links"), None, 0
+    labels, turn = connected_components(_verified(links, sets)), 0
     while True:
-        labels = connected_components(links).withColumnRenamed("node", "leader")
-        placed = tokens.join(labels, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
+        placed = tokens.join(labels.withColumnRenamed("node", "leader"), "leader", "left").withColumn("component", F.coalesce("component", "leader"))
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(turn), "leader"), 11) / F.lit(float(2**53)) if turn else F.lit(1.0)
         chosen = placed.groupBy("shingle").agg(
             F.min_by(F.struct("leader", "size", "component"), F.struct((F.col("own") + 1) * draw, "leader")).alias("one"))
@@ -172,10 +171,10 @@ def _links(sets: DataFrame) -> DataFrame:
                       .select(F.greatest("leader", "one.leader").alias("a"), F.least("leader", "one.leader").alias("b"))
                       .distinct(), "jaccard_pairs")
         new = saved(_verified(pairs, sets), "jaccard_links")
-        links, turn = links.union(new), turn + 1
+        # Labels connect what the links before them did.
+        labels, turn = connected_components(new.union(labels)), turn + 1
         if new.count() * 10 <= pairs.count():
             break
-    first, labels = links, connected_components(links)
 
     # What is still apart, pair by pair.
     members = saved(members.join(labels.withColumnRenamed("node", "class"), "class", "left")
@@ -202,7 +201,7 @@ def _links(sets: DataFrame) -> DataFrame:
     right = members.select(F.col("leader").alias("right_key"), F.col("class").alias("b"), F.col("component").alias("at_b"))
     apart = (pairs.join(left, "left_key").join(right, "right_key")
              .where("at_a <> at_b and (left_key <> right_key or a < b)").select("a", "b"))
-    return first.union(_verified(apart, sets))
+    return _verified(apart, sets).union(labels)
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.storage import saved
 from quarry.llm.words import hash_words, runs, slices
+from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.tables import read_table
 
 SEED_WORDS, WINDOW = 8, 16
@@ -207,8 +208,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     seeds = rows.mapInArrow(_seeds, f"{_DOC}, seed long, at int")
-    first = F.min(F.struct("doc_id", "text_key", "at")).over(Window.partitionBy("seed"))
-    matches = seeds.withColumn("first", first).where(
+    # Aggregated before the join, so that a seed of very many documents does
+    # not gather in one task.
+    firsts = saved(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "text_key", "at")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "passage_seeds")
+    matches = seeds.join(broadcast_if_small(firsts), "seed").where(
         ~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))))
     # One list per document, no longer than the document.
     by_doc = matches.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(

@@ -161,13 +161,33 @@ def _best_around(equal: np.ndarray, a: int, b: int) -> tuple[int, int]:
     return a, b
 
 
+def alike_parts(spots: np.ndarray) -> Iterator[np.ndarray]:
+    """Longest parts of the matched words ``spots`` that are long and alike
+    enough, found again in what is left on either side."""
+    left = [spots]
+    while left:
+        part = left.pop()
+        if len(part) < MIN_LIKENESS * MIN_WORDS:
+            continue
+        # A part from i to j is alike enough if ends[j] >= begins[i].
+        count = np.arange(len(part))
+        begins, ends = count - MIN_LIKENESS * part, count + 1 - MIN_LIKENESS * (part + 1)
+        last = len(part) - 1 - np.searchsorted(np.maximum.accumulate(ends[::-1]), begins - 1e-6)
+        size = part[last] + 1 - part
+        i = int(size.argmax())
+        if size[i] >= MIN_WORDS:
+            j = int(last[i]) + 1
+            yield part[i:j]
+            left += [part[:i], part[j:]]
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = [], []
         for i, row in enumerate(batch.select(["start", "first_start", "runs", "words", "first_words"]).to_pylist()):
             own, first = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["first_words"], "<u4")
-            matched = np.zeros(len(own), bool)
-            partner = []
+            # The word of the first region that each own word equals.
+            partner = np.full(len(own), -1)
             for run in row["runs"]:
                 # Word j of the first region lies opposite word j - offset here.
                 offset = row["start"] + run["shift"] - row["first_start"]
@@ -175,16 +195,16 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 equal = own[low:high] == first[low + offset:high + offset]
                 at = run["at"] - row["start"] - low
                 a, b = _best_around(equal, at, at + run["length"])
-                matched[low + a:low + b] |= equal[a:b]
-                partner.append((low + a + offset, low + b + offset))
-            spots = np.flatnonzero(matched)
+                same = low + a + np.flatnonzero(equal[a:b])
+                partner[same] = same + offset
+            spots = np.flatnonzero(partner >= 0)
             # Stretches without any match separate passages.
-            for part in np.split(spots, np.flatnonzero(np.diff(spots) > REACH) + 1) if len(spots) else []:
-                a, b = int(part[0]), int(part[-1]) + 1
-                if b - a >= MIN_WORDS and len(part) >= MIN_LIKENESS * (b - a):
+            for stretch in np.split(spots, np.flatnonzero(np.diff(spots) > REACH) + 1):
+                for part in alike_parts(stretch):
+                    a, b = int(part[0]), int(part[-1]) + 1
                     rows.append(i)
-                    found.append((a + row["start"], b + row["start"], min(p[0] for p in partner) + row["first_start"],
-                                  max(p[1] for p in partner) + row["first_start"], len(part) / (b - a)))
+                    found.append((a + row["start"], b + row["start"], int(partner[part].min()) + row["first_start"],
+                                  int(partner[part].max()) + 1 + row["first_start"], len(part) / (b - a)))
         taken = pa.array(rows, pa.int64())
         columns = list(zip(*found)) or [()] * 5
         yield pa.RecordBatch.from_arrays(

@@ -1,7 +1,7 @@
 """Fuzzy passages that repeat across documents, by collinear chaining.
 
-1. Every document gives seeds: hashes of eight neighbouring words, the lowest
-   of every window, so that equal passages give equal seeds.
+1. Every document gives seeds: hashes of four neighbouring words, at every
+   position, so that a passage with every fifth word changed still has some.
 2. Each seed leads to the first document that has it. Seeds of a document that
    lead to the same other document in the same order form chains; gaps cost,
    and a Fenwick tree finds the best predecessor of each link.
@@ -25,13 +25,18 @@ from quarry.llm.words import hash_words, runs, slices
 from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.tables import read_table
 
-SEED_WORDS, WINDOW = 8, 16
+SEED_WORDS = 4
 MIN_WORDS, MIN_LIKENESS = 50, 0.8
+# The fewest seeds that the shortest passage keeps, however its changed words
+# lie: they leave one stretch more than there are changes, and each stretch
+# has SEED_WORDS - 1 seeds less than words.
+CHANGES = round(MIN_WORDS * (1 - MIN_LIKENESS))
+MIN_SEEDS = MIN_WORDS - CHANGES - (CHANGES + 1) * (SEED_WORDS - 1)
 # Cost of a word between two seeds, on either side, in matched words.
 GAP_COST = 0.4
 # Seeds this far apart on one diagonal count as one run; alignment looks this
-# far beyond the outermost seeds, where no seed can be missing.
-REACH = SEED_WORDS + WINDOW
+# far beyond the outermost seeds.
+REACH = 24
 
 _DOC = "doc_id long, text_key long"
 _CHAIN = (f"{_DOC}, first_id long, first_key long, start int, stop int, first_start int, first_stop int, "
@@ -44,12 +49,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = runs(words.hashes, SEED_WORDS)
         text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
         whole = text[:len(marks)] == text[len(text) - len(marks):]
-        spread = np.r_[np.where(whole, marks, np.uint64(2**64 - 1)), np.full(WINDOW, 2**64 - 1, np.uint64)]
-        lowest = np.lib.stride_tricks.sliding_window_view(spread, WINDOW)[:len(marks)].argmin(1)
-        at = np.unique(np.arange(len(marks)) + lowest)
-        at = at[at < len(marks)]
         # Of one seed in a row of equal words the first is enough.
-        at = at[whole[at] & ((at == 0) | (marks[at] != marks[at - 1]))]
+        at = np.flatnonzero(whole & np.r_[True, marks[1:] != marks[:-1]][:len(marks)])
         doc = text[at]
         owner = pa.array(doc)
         yield pa.RecordBatch.from_arrays(
@@ -110,16 +111,18 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = other | np.r_[True, (np.diff(at - to) != 0) | (np.diff(at) > REACH)] if len(at) else other
         first = np.flatnonzero(new)
         last = np.r_[first[1:], len(at)] - 1
-        length = at[last] + SEED_WORDS - at[first]
+        length, seeds = at[last] + SEED_WORDS - at[first], last + 1 - first
         groups = np.flatnonzero(np.r_[other[first], True]) if len(first) else first
         ids, keys = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist()
         first_ids = fields["first_id"].take(pa.array(order[first])).to_pylist()
         for a, b in zip(groups.tolist(), groups[1:].tolist()):
+            if seeds[a:b].sum() < MIN_SEEDS:
+                continue
             x, y, n = at[first[a:b]], to[first[a:b]], length[a:b]
             d = int(doc[first[a]])
             for chain in [[0]] if b - a == 1 else chain_runs(x, y, n):
                 start, stop = int(x[chain[0]]), int(x[chain[-1]] + n[chain[-1]])
-                if stop - start + 2 * REACH >= MIN_WORDS:
+                if stop - start + 2 * REACH >= MIN_WORDS and seeds[a:b][chain].sum() >= MIN_SEEDS:
                     out.append({"doc_id": ids[d], "text_key": keys[d], "first_id": first_ids[a], "first_key": int(key[first[a]]),
                                 "start": max(0, start - REACH), "stop": stop + REACH,
                                 "first_start": max(0, int(y[chain[0]]) - REACH),

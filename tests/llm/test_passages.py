@@ -50,3 +50,17 @@ def test_passages_between_own_words(spark):
     covered = {w for r in found for w in range(r.start, r.stop)}
     assert {r.doc_id for r in found} == {1} and min(r.likeness for r in found) >= 0.8
     assert covered >= {w for a in (0, 79, 158) for w in range(a, a + 55)}
+
+
+def test_evenly_edited_passages(spark):
+    draw = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(100_000)]
+    texts = []
+    for every in (5, 6, 7, 8, 10):
+        for _ in range(4):
+            passage = draw.choices(vocabulary, k=60)
+            edited = [f"edit{len(texts)}x{i}" if i % every == every - 1 else w for i, w in enumerate(passage)]
+            texts += [" ".join(draw.choices(vocabulary, k=40) + p + draw.choices(vocabulary, k=40)) for p in (passage, edited)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.copy_of) for r in found} == {(i, i - 1) for i in range(1, len(texts), 2)}
+    assert all(r.start <= 41 and r.stop >= 98 for r in found)

@@ -5,23 +5,28 @@
 2. Each seed leads to the first document that has it. Seeds of a document that
    lead to the same other document in the same order form chains; gaps cost,
    and a Fenwick tree finds the best predecessor of each link.
-3. Both sides of a chain are aligned word by word around its seeds. What is
+3. The parts of a passage may be known from different documents. So where
+   neighbouring seeds lead apart, the places that both ends and the middle of
+   a span of words lead to are looked up together: they lead to the first
+   document that joins the same places at the same distance.
+4. Both sides of a chain are aligned word by word around its seeds. What is
    long and alike enough is a repeated passage.
 
-A passage shared by many documents is compared with its first occurrence only,
+A passage shared by many documents is compared with first occurrences only,
 so the work grows with the number of occurrences, not of their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.storage import saved
-from quarry.llm.words import hash_words, runs, slices
+from quarry.llm.words import hash_words, mix, runs, slices
 from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.tables import read_table
 
@@ -32,6 +37,9 @@ MIN_WORDS, MIN_LIKENESS = 50, 0.8
 # has SEED_WORDS - 1 seeds less than words.
 CHANGES = round(MIN_WORDS * (1 - MIN_LIKENESS))
 MIN_SEEDS = MIN_WORDS - CHANGES - (CHANGES + 1) * (SEED_WORDS - 1)
+# Words in a span that leads as a whole. The shorter ones fit into passages
+# with changed words near their ends.
+SPANS = (MIN_WORDS // 2, MIN_WORDS * 4 // 5, MIN_WORDS)
 # Cost of a word between two seeds, on either side, in matched words.
 GAP_COST = 0.4
 # Seeds this far apart on one diagonal count as one run; alignment looks this
@@ -95,17 +103,64 @@ def chain_runs(at: np.ndarray, to: np.ndarray, length: np.ndarray) -> list[list[
     return chains
 
 
-def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The row of each element of the column ``matches``, and its fields."""
+    lists = batch.column("matches")
+    fields = lists.flatten()
+    return (np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy()),
+            dict(zip(fields.type.names, fields.flatten())))
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of words whose seeds lead apart, as a hash of where they lead."""
+    for batch in batches:
+        doc, fields = _lists(batch)
+        at = fields["at"].to_numpy().astype(np.int64)
+        order = np.lexsort((at, doc))
+        order = order[np.r_[True, (np.diff(doc[order]) != 0) | (np.diff(at[order]) != 0)][:len(order)]]
+        doc, at = doc[order], at[order]
+        lead = mix(fields["first_key"].to_numpy()[order].view(np.uint64)
+                   + mix(fields["first_id"].fill_null(-1).to_numpy()[order].view(np.uint64)))
+        shift = at - fields["first_at"].to_numpy()[order]
+        place = (doc << 32) + at
+        step = np.r_[np.diff(place), 2**32][:len(place)]
+        apart = np.r_[(lead[1:] != lead[:-1]) | (shift[1:] != shift[:-1]), True][:len(place)]
+        # Changed words between two seeds that lead alike lead there as well.
+        covers = np.where(apart | (step > REACH), np.minimum(step, SEED_WORDS), step)
+        seed = np.repeat(np.arange(len(place)), covers)
+        word = place[seed] + np.arange(len(seed)) - np.repeat(np.cumsum(covers) - covers, covers)
+        leads_to = mix(lead[seed] + ((word & 0xFFFFFFFF) - shift[seed]).view(np.uint64))
+        part = np.r_[0, np.cumsum(apart)][seed]
+        parts = []
+        for words in SPANS:
+            last, middle = (np.minimum(np.searchsorted(word, word + n), len(word) - 1) for n in (words - 1, words // 2))
+            i = np.flatnonzero((word[last] == word + words - 1) & (part[last] != part))
+            between = np.where(word[middle[i]] == word[i] + words // 2, leads_to[middle[i]], np.uint64(0))
+            span = mix(mix(mix(leads_to[i] + np.uint64(words)) + between) + leads_to[last[i]])
+            parts.append((word[i], word[i] + words - SEED_WORDS, span))
+        first, last, span = (np.concatenate(p) for p in zip(*parts))
+        owner = pa.array(first >> 32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(owner), batch.column("text_key").take(owner), pa.array(span.view(np.int64)),
+             pa.array((first & 0xFFFFFFFF).astype(np.int32)), pa.array((last & 0xFFFFFFFF).astype(np.int32))],
+            ["doc_id", "text_key", "span", "at", "last"])
+
+
+def _chains(batches: Iterator[pa.RecordBatch], fewest: int = MIN_SEEDS) -> Iterator[pa.RecordBatch]:
+    """Chains of at least ``fewest`` matches."""
     schema = None
     for batch in batches:
         out = []
-        lists = batch.column("matches")
-        fields = {n: c for n, c in zip(lists.type.value_type.names, lists.flatten().flatten())}
+        doc, fields = _lists(batch)
         at, to = fields["at"].to_numpy().astype(np.int64), fields["first_at"].to_numpy().astype(np.int64)
         key = fields["first_key"].to_numpy()
         number = fields["first_id"].fill_null(-1).to_numpy()
-        doc = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+        own = ((key == batch.column("text_key").to_numpy()[doc])
+               & (number == batch.column("doc_id").fill_null(-1).to_numpy()[doc]))
         order = np.lexsort((at, at - to, key, number, doc))
+        order = order[~own[order]]
+        # Rows of equal id and text repeat each match.
+        order = order[np.r_[True, np.any([np.diff(c[order]) != 0 for c in (doc, key, number, at, to)], 0)][:len(order)]]
         doc, key, number, at, to = doc[order], key[order], number[order], at[order], to[order]
         other = np.r_[True, (np.diff(doc) != 0) | (np.diff(key) != 0) | (np.diff(number) != 0)] if len(at) else at > 0
         new = other | np.r_[True, (np.diff(at - to) != 0) | (np.diff(at) > REACH)] if len(at) else other
@@ -116,13 +171,13 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist()
         first_ids = fields["first_id"].take(pa.array(order[first])).to_pylist()
         for a, b in zip(groups.tolist(), groups[1:].tolist()):
-            if seeds[a:b].sum() < MIN_SEEDS:
+            if seeds[a:b].sum() < fewest:
                 continue
             x, y, n = at[first[a:b]], to[first[a:b]], length[a:b]
             d = int(doc[first[a]])
             for chain in [[0]] if b - a == 1 else chain_runs(x, y, n):
                 start, stop = int(x[chain[0]]), int(x[chain[-1]] + n[chain[-1]])
-                if stop - start + 2 * REACH >= MIN_WORDS and seeds[a:b][chain].sum() >= MIN_SEEDS:
+                if stop - start + 2 * REACH >= MIN_WORDS and seeds[a:b][chain].sum() >= fewest:
                     out.append({"doc_id": ids[d], "text_key": keys[d], "first_id": first_ids[a], "first_key": int(key[first[a]]),
                                 "start": max(0, start - REACH), "stop": stop + REACH,
                                 "first_start": max(0, int(y[chain[0]]) - REACH),
@@ -216,6 +271,12 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "copy_of", "start", "stop", "copy_start", "copy_stop", "likeness"])
 
 
+def _firsts(found: DataFrame, key: str, *places: str) -> DataFrame:
+    """The first document of each key that occurs more than once."""
+    return (found.groupBy(key).agg(F.min(F.struct("doc_id", "text_key", *places)).alias("first"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"))
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find passages of 50 or more words that an earlier document has too.
 
@@ -230,18 +291,22 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
+    lead = F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")
     seeds = rows.mapInArrow(_seeds, f"{_DOC}, seed long, at int")
     # Aggregated before the join, so that a seed of very many documents does
     # not gather in one task.
-    firsts = saved(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "text_key", "at")).alias("first"), F.count("*").alias("n"))
-                   .where("n > 1").drop("n"), "passage_seeds")
-    matches = seeds.join(broadcast_if_small(firsts), "seed").where(
-        ~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))))
+    firsts = saved(_firsts(seeds, "seed", "at"), "passage_seeds")
     # One list per document, no longer than the document.
-    by_doc = matches.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(
-        "at", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"),
-        F.col("first.at").alias("first_at"))).alias("matches"))
-    chains = saved(by_doc.mapInArrow(_chains, _CHAIN), "passage_chains")
+    matches = saved(seeds.join(broadcast_if_small(firsts), "seed").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
+        "at", *lead, F.col("first.at").alias("first_at"))).alias("matches")), "passage_matches")
+    spans = saved(matches.mapInArrow(_spans, f"{_DOC}, span long, at int, last int"), "passage_spans")
+    together = spans.join(_firsts(spans, "span", "at", "last"), "span").select(
+        "doc_id", "text_key", *lead, F.inline(F.array(*[
+            F.struct(F.col(n).alias("at"), F.col(f"first.{n}").alias("first_at")) for n in ("at", "last")])))
+    together = together.groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("at", "first_id", "first_key", "first_at")).alias("matches"))
+    chains = saved(matches.mapInArrow(_chains, _CHAIN).union(
+        together.mapInArrow(partial(_chains, fewest=2), _CHAIN)), "passage_chains")
 
     wanted = chains.select("doc_id", "text_key", F.struct("start", "stop").alias("region")).union(
         chains.select("first_id", "first_key", F.struct("first_start", "first_stop")))

@@ -64,3 +64,20 @@ def test_evenly_edited_passages(spark):
     found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.copy_of) for r in found} == {(i, i - 1) for i in range(1, len(texts), 2)}
     assert all(r.start <= 41 and r.stop >= 98 for r in found)
+
+
+def test_passages_of_parts_known_from_others(spark):
+    draw = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(100_000)]
+    texts, whole = [], []
+    for edits in (0, 0, 0, 0, 4, 4):
+        parts = [draw.choices(vocabulary, k=45) for _ in range(2)]
+        passage = parts[0] + parts[1]
+        edited = list(passage)
+        for i in draw.sample(range(10, 80), edits):
+            edited[i] = f"edit{i}"
+        whole.append(len(texts) + 3)
+        texts += [" ".join(draw.choices(vocabulary, k=30) + p + draw.choices(vocabulary, k=30)) for p in (*parts, passage, edited)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.copy_of) for r in found} == {(i, i - 1) for i in whole}
+    assert all(r.start <= 30 and r.stop >= 120 for r in found)

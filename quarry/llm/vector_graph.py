@@ -1,12 +1,14 @@
 """Near-duplicate embeddings through a pruned neighbour graph.
 
-Vectors are dealt to overlapping shards around sampled centres. In each shard
-every vector is joined to close vectors in different directions (robust
-pruning), and the adjacency lists of all shards are united. A search descends
-from the shard's medoid to the query and then spreads from there, and from
-the query's own place in the graph, over all vectors within range. Links are
-verified in double precision. Recall is audited on a sample against a
-comparison with all vectors; if it is too low, the shards overlap more.
+Vectors are dealt to overlapping shards around sampled centres; the nearest
+centre is a vector's home. In each shard every vector is joined to close
+vectors in different directions (robust pruning), and the neighbours from all
+shards are united. A search starts in the shards of the vector and compares it
+with all that are at home there. From those within range it follows the edges
+of the united graph into further shards, in rounds, until no new shard is
+reached. Links are verified in double precision. Recall is audited on a sample
+against a comparison with all vectors; while it is too low, the shards overlap
+more, at last so much that all vectors are compared.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from quarry.sources.tables import read_table
 MIN_COSINE = 0.9
 SHARD_VECTORS = 1000
 DEGREE, ALPHA = 24, 1.2
-# The search also crosses vectors that miss the range by this much.
+# The search also follows edges of vectors that miss the range by this much.
 SLACK = 0.08
-# Overlap in shards per vector, widened until the audited recall is reached.
-OVERLAPS = (3, 6, 12)
+# Shards per vector, doubled until the audited recall is reached.
+OVERLAP = 3
 AUDIT_QUERIES, MIN_RECALL = 256, 0.97
 
 
@@ -50,14 +52,14 @@ def _assign(centres: np.ndarray, overlap: int) -> Callable[[Iterator[pa.RecordBa
             taken = batch.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
                 [*taken.columns, pa.array(near.ravel().astype(np.int64)),
-                 pa.array(np.arange(len(rows)) % near.shape[1] == 0)], [*batch.schema.names, "shard", "home"])
+                 pa.array(near[rows, 0].astype(np.int64))], [*batch.schema.names, "shard", "home"])
     return run
 
 
 def _pruned(shard: pa.Table) -> pa.Table:
-    """Adjacency list of every vector of one shard."""
+    """Home shards of the neighbours of every vector of one shard."""
     nodes, x = shard["node"].to_numpy(), _matrix(shard["embedding"])
-    lists = []
+    owners, targets = [], []
     for a in range(0, len(x), 500):
         near = x[a:a + 500] @ x.T
         near[np.arange(len(near)), np.arange(a, a + len(near))] = -2
@@ -71,108 +73,100 @@ def _pruned(shard: pa.Table) -> pa.Table:
             take = open_[:, i] & (chosen.sum(1) < DEGREE)
             chosen[:, i] = take
             open_ &= ~(take[:, None] & (ALPHA * between[:, i] <= gap))
-        lists += [nodes[p[c]] for p, c in zip(pool, chosen)]
-    return pa.table({"node": nodes, "near": pa.array(lists, pa.list_(pa.int64()))})
+        owners.append(a + np.nonzero(chosen)[0])
+        targets.append(pool[chosen])
+    owner, target = np.concatenate(owners), np.concatenate(targets)
+    # Edges lead both ways.
+    doors = np.unique(np.c_[np.r_[owner, target], shard["home"].to_numpy()[np.r_[target, owner]]], axis=0)
+    return pa.table({"node": nodes[doors[:, 0]], "door": doors[:, 1]})
 
 
 def _search(shard: pa.Table) -> pa.Table:
-    """Links of the vectors at home in one shard: their number, and a common
-    root for all vectors that the links of this shard connect."""
+    """Compare the vectors that ask in one shard with those at home there.
+    Gives the number of rows linked, a common root for all vectors that these
+    links connect, and the shards that edges lead to from there."""
     nodes, x = shard["node"].to_numpy(), _matrix(shard["embedding"])
-    copies, home = shard["copies"].to_numpy(), np.flatnonzero(shard["home"].to_numpy(zero_copy_only=False))
-    order = np.argsort(nodes)
-    near = shard["near"].combine_chunks()
-    owner = np.repeat(np.arange(len(nodes)), near.value_lengths().to_numpy())
-    target = near.flatten().to_numpy()
-    at = order[np.minimum(np.searchsorted(nodes, target, sorter=order), len(nodes) - 1)]
-    owner, at = owner[nodes[at] == target], at[nodes[at] == target]
-    # Edges lead both ways.
-    edges = np.unique(np.r_[owner * len(nodes) + at, at * len(nodes) + owner])
-    owner, at = edges // len(nodes), edges % len(nodes)
-    first = np.searchsorted(owner, np.arange(len(nodes) + 1))
-
-    def step(query: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All neighbours of the place of each query."""
-        count = first[place + 1] - first[place]
-        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(query, count), at[np.repeat(first[place], count) + within]
-
-    def cosine(query: np.ndarray, place: np.ndarray) -> np.ndarray:
-        out = np.empty(len(query))
-        for a in range(0, len(query), 100_000):
-            out[a:a + 100_000] = np.einsum("nd,nd->n", x[query[a:a + 100_000]], x[place[a:a + 100_000]])
-        return out
-
-    hits, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for a in range(0, len(home), 500):
-        queries = home[a:a + 500]
-        place = np.full(len(queries), int(np.argmax(x @ x.mean(0))))
-        best, moving = cosine(queries, place), np.arange(len(queries))
-        while len(moving):
-            who, to = step(moving, place[moving])
-            score = cosine(queries[who], to)
-            top = np.lexsort((score, who))
-            top = top[np.r_[who[top][1:] != who[top][:-1], True]] if len(top) else top
-            top = top[score[top] > best[who[top]]]
-            moving = who[top]
-            place[moving], best[moving] = to[top], score[top]
-
-        seen = np.zeros((len(queries), len(nodes)), bool)
-        who, to = np.tile(np.arange(len(queries)), 2), np.r_[place, queries]
-        while len(who):
-            fresh = np.unique(who * len(nodes) + to)
-            who, to = fresh // len(nodes), fresh % len(nodes)
-            fresh = ~seen[who, to]
-            who, to = who[fresh], to[fresh]
-            seen[who, to] = True
-            score = cosine(queries[who], to)
-            linked = (score >= MIN_COSINE) | (queries[who] == to)
-            np.add.at(hits, queries[who[linked]], copies[to[linked]])
-            a_, b_ = queries[who[linked]], to[linked]
-            while len(a_) and (root[a_] != root[b_]).any():
-                low = np.minimum(root[a_], root[b_])
-                np.minimum.at(root, root[a_], low)
-                np.minimum.at(root, root[b_], low)
-                while (root[root] != root).any():
-                    root = root[root]
-            inside = score >= MIN_COSINE - SLACK
-            who, to = step(who[inside], to[inside])
-    counts = np.full(len(nodes), -1)
-    counts[home] = hits[home] - 1
-    return pa.table({"node": nodes, "n_links": counts, "root": nodes[root]})
+    asks = np.flatnonzero(shard["asks"].to_numpy())
+    home = np.flatnonzero(shard["home"].to_numpy() == shard["shard"].to_numpy())
+    copies = shard["copies"].to_numpy()[home]
+    lists = shard["doors"].combine_chunks().take(pa.array(home))
+    shards, door = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    opens = np.zeros((len(home), len(shards)), np.float32)
+    opens[np.repeat(np.arange(len(home)), lists.value_lengths().fill_null(0).to_numpy()), door] = 1
+    hits, root, doors = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), [[]] * len(nodes)
+    for a in range(0, len(asks), 500):
+        queries = asks[a:a + 500]
+        score = x[queries] @ x[home].T
+        who, to = np.nonzero(score >= MIN_COSINE)
+        np.add.at(hits, queries[who], copies[to])
+        who, to = queries[who], home[to]
+        while len(who) and (root[who] != root[to]).any():
+            low = np.minimum(root[who], root[to])
+            np.minimum.at(root, root[who], low)
+            np.minimum.at(root, root[to], low)
+            while (root[root] != root).any():
+                root = root[root]
+        reached = (score >= MIN_COSINE - SLACK).astype(np.float32) @ opens > 0
+        for query, row in zip(queries.tolist(), reached):
+            doors[query] = shards[row]
+    return pa.table({"node": nodes, "hits": hits, "root": nodes[root], "doors": pa.array(doors, pa.list_(pa.int64()))})
 
 
 def _links(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
-    """(node, n_links, root) per vector and shard; n_links is -1 away from home."""
+    """(node, hits, root) per vector and searched shard. Each vector is at home
+    in one shard, so the hits of a vector add up to its links and itself."""
     shards = saved(vectors.mapInArrow(
-        _assign(centres, overlap), "node long, embedding array<float>, copies long, shard long, home boolean"),
+        _assign(centres, overlap), "node long, embedding array<float>, copies long, shard long, home long"),
         "vector_shards")
-    graph = (shards.groupBy("shard").applyInArrow(_pruned, "node long, near array<long>")
-             .select("node", F.explode_outer("near").alias("near")).groupBy("node").agg(F.collect_set("near").alias("near")))
-    return saved(shards.join(graph, "node").groupBy("shard").applyInArrow(_search, "node long, n_links long, root long"),
-                 "vector_links")
+    doors = saved(shards.groupBy("shard").applyInArrow(_pruned, "node long, door long")
+                  .groupBy("node").agg(F.collect_set("door").alias("doors")), "vector_doors")
+    asked = shards.select("node", "shard")
+    table = shards.withColumn("asks", F.lit(True)).join(doors, "node", "left")
+    links = None
+    while True:
+        found = saved(table.groupBy("shard").applyInArrow(
+            _search, "node long, hits long, root long, doors array<long>"), "vector_links")
+        links = found if links is None else links.union(found)
+        # Shards that an edge leads to and that the vector has not asked yet.
+        new = saved(found.select("node", F.explode("doors").alias("shard")).distinct()
+                    .join(asked, ["node", "shard"], "left_anti"), "vector_frontier")
+        if new.isEmpty():
+            return links.drop("doors")
+        asked = asked.union(new)
+        members = shards.where("shard = home").join(new.select("shard").distinct(), "shard", "left_semi").join(doors, "node", "left")
+        visitors = new.join(vectors, "node").withColumns({"home": F.lit(-1).cast("long"), "doors": F.lit(None).cast("array<long>")})
+        table = members.withColumn("asks", F.lit(False)).unionByName(visitors.withColumn("asks", F.lit(True)))
 
 
 def _true_links(queries: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(queries), np.int64)
+        total = np.zeros(len(queries))
         for batch in batches:
-            if len(batch):
-                total += (_matrix(batch.column("embedding")) @ queries.T >= MIN_COSINE).T @ batch.column("copies").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["query", "links"])
+            for a in range(0, len(batch), 1000):
+                part = batch.slice(a, 1000)
+                near = _matrix(part.column("embedding")) @ queries.T >= MIN_COSINE
+                total += part.column("copies").to_numpy().astype(float) @ near.astype(float)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total.astype(np.int64))], ["query", "links"])
     return run
 
 
 def audit_recall(vectors: DataFrame, links: DataFrame, queries: int = AUDIT_QUERIES) -> float:
-    """Share of the links of a sample of vectors, found by comparison with all
-    of them, that the search has found too."""
-    sample = vectors.orderBy(F.xxhash64("node")).limit(queries).toArrow()
-    if not len(sample):
-        return 1.0
-    found = links.where(F.col("n_links") >= 0).where(F.col("node").isin(sample["node"].to_pylist()))
-    true = vectors.mapInArrow(_true_links(_matrix(sample["embedding"])), "query long, links long")
-    wanted = true.agg(F.sum("links")).first()[0] - len(sample)
-    return found.agg(F.sum("n_links")).first()[0] / wanted if wanted else 1.0
+    """Mean share of its links that the search has found for a vector that has
+    some. Vectors with and without found links are sampled apart, compared
+    with all vectors and weighted by their numbers, so that neither large
+    groups nor the many vectors without links hide what is missing."""
+    both = vectors.join(links, "node").withColumn("linked", F.col("n_links") > 0)
+    numbers = dict(both.groupBy("linked").count().collect())
+    right = wanted = 0.0
+    for linked, number in numbers.items():
+        sample = both.where(F.col("linked") == linked).orderBy(F.xxhash64("node")).limit(
+            queries if linked else 4 * queries).select("embedding", "n_links").toArrow()
+        true = vectors.mapInArrow(_true_links(_matrix(sample["embedding"])), "query long, links long")
+        true = true.groupBy("query").agg(F.sum("links").alias("links")).orderBy("query").toArrow()["links"].to_numpy() - 1
+        some = true > 0
+        right += number / len(true) * (sample["n_links"].to_numpy()[some] / true[some]).sum()
+        wanted += number / len(true) * some.sum()
+    return right / wanted if wanted else 1.0
 
 
 def similar_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -196,13 +190,17 @@ def similar_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector_col
 
     centres = max(1, math.ceil(vectors.count() / SHARD_VECTORS))
     sample = searched.orderBy(F.xxhash64("node", F.lit(1))).limit(centres).toArrow()
-    for overlap in OVERLAPS:
+    overlap = OVERLAP
+    while True:
         links = _links(searched, _matrix(sample["embedding"]) if len(sample) else np.zeros((1, size)), overlap)
-        if overlap >= centres or audit_recall(searched, links) >= MIN_RECALL:
+        counts = saved(links.groupBy("node").agg((F.sum("hits") - 1).alias("n_links")), "vector_counts")
+        # With all vectors in every shard, all have been compared.
+        if overlap >= centres or audit_recall(searched, counts) >= MIN_RECALL:
             break
+        overlap *= 2
 
     labels = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    grouped = (vectors.join(links.where("n_links >= 0").select("node", "n_links"), "node")
+    grouped = (vectors.join(counts, "node")
                .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     found = grouped.join(lowest, "component").select("embedding", "n_links", "component_id")

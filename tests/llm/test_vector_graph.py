@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from quarry.llm import vector_graph
 from quarry.llm.vector_graph import similar_vectors
 
 
@@ -21,3 +22,17 @@ def test_links_match_all_pairs(spark):
         group = np.where(linked, group, len(rows)).min(1)
     assert [found[i].component_id for i in range(len(rows))] == group.tolist()
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(1000, 1005))
+
+
+def test_partners_in_other_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 20)
+    draw = np.random.default_rng(2)
+    base = draw.normal(size=(1500, 64))
+    rows = np.concatenate([base, base + draw.normal(size=base.shape) * 0.44]).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    found = similar_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")).collect()
+    number = np.array([r.n_links for r in sorted(found, key=lambda r: r.vec_id)])
+    assert links.sum() > 1000 and (number <= links).all()
+    assert number.sum() >= 0.96 * links.sum()

@@ -10,6 +10,7 @@ a restart neither loses nor double-counts a record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import clicks as C
 from quarry.session import job_folder, run_folder
@@ -17,6 +18,8 @@ from quarry.sources.tables import read_table, stream_table_any
 from quarry.streaming.counters import delta_writer, read_counters, read_deltas, run_until_caught_up
 
 TOPIC = "click_feed"
+PROGRESS = ("batch_id long, input_rows long, input_rows_per_second double, "
+            "processed_rows_per_second double, trigger_ms long, add_batch_ms long")
 
 
 def click_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,19 +127,34 @@ def run_clicks_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Progress of a fresh run of the course-counter stream: per
-    micro-batch input rows, rates and durations as reported by Spark."""
+    micro-batch input rows, rates and durations as reported by Spark.
+
+    Spark keeps the last reports of a stream only, so each batch first stores
+    those of the batches before it."""
     root = run_folder(spark, "stream_progress")
-    query = run_until_caught_up(
-        click_stream(spark, folder),
-        delta_writer(f"{root}/deltas", lambda b: C.course_clicks(C.clean_clicks(b))),
-        f"{root}/checkpoint")
-    rows = [(int(p["batchId"]), int(p["numInputRows"]),
-             float(p.get("inputRowsPerSecond") or 0.0), float(p.get("processedRowsPerSecond") or 0.0),
-             int(p.get("durationMs", {}).get("triggerExecution", 0)),
-             int(p.get("durationMs", {}).get("addBatch", 0)))
-            for p in query.recentProgress]
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, input_rows_per_second double, "
-                                       "processed_rows_per_second double, trigger_ms long, add_batch_ms long")
+    count = delta_writer(f"{root}/deltas", lambda b: C.course_clicks(C.clean_clicks(b)))
+    stored = -1
+
+    def store(query: StreamingQuery) -> None:
+        nonlocal stored
+        rows = [(int(p["batchId"]), int(p["numInputRows"]),
+                 float(p.get("inputRowsPerSecond") or 0.0), float(p.get("processedRowsPerSecond") or 0.0),
+                 int(p.get("durationMs", {}).get("triggerExecution", 0)),
+                 int(p.get("durationMs", {}).get("addBatch", 0)))
+                for p in query.recentProgress if int(p["batchId"]) > stored]
+        if rows:
+            spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").parquet(f"{root}/progress")
+            stored = rows[-1][0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for query in spark.streams.active:
+            if query.name == root:
+                store(query)
+        count(batch, batch_id)
+
+    spark.createDataFrame([], PROGRESS).write.parquet(f"{root}/progress")
+    store(run_until_caught_up(click_stream(spark, folder), write, f"{root}/checkpoint", name=root))
+    return spark.read.schema(PROGRESS).parquet(f"{root}/progress")
 
 
 def publish_clicks(stream: DataFrame, topic: str, checkpoint: str,

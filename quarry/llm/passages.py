@@ -46,6 +46,9 @@ GAP_COST = 0.4
 # far beyond the outermost seeds.
 REACH = 24
 
+# Matches are handled in slices of about this many, which bounds memory.
+LIST_ITEMS = 100_000
+
 _DOC = "doc_id long, text_key long"
 _CHAIN = (f"{_DOC}, first_id long, first_key long, start int, stop int, first_start int, first_stop int, "
           "runs array<struct<at: int, shift: int, length: int>>")
@@ -103,6 +106,16 @@ def chain_runs(at: np.ndarray, to: np.ndarray, length: np.ndarray) -> list[list[
     return chains
 
 
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the lists of each hold about LIST_ITEMS matches."""
+    for batch in batches:
+        part = np.cumsum(batch.column("matches").value_lengths().to_numpy(), dtype=np.int64) // LIST_ITEMS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """The row of each element of the column ``matches``, and its fields."""
     lists = batch.column("matches")
@@ -113,7 +126,7 @@ def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of words whose seeds lead apart, as a hash of where they lead."""
-    for batch in batches:
+    for batch in _short(batches):
         doc, fields = _lists(batch)
         at = fields["at"].to_numpy().astype(np.int64)
         order = np.lexsort((at, doc))
@@ -149,7 +162,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _chains(batches: Iterator[pa.RecordBatch], fewest: int = MIN_SEEDS) -> Iterator[pa.RecordBatch]:
     """Chains of at least ``fewest`` matches."""
     schema = None
-    for batch in batches:
+    for batch in _short(batches):
         out = []
         doc, fields = _lists(batch)
         at, to = fields["at"].to_numpy().astype(np.int64), fields["first_at"].to_numpy().astype(np.int64)
@@ -291,6 +304,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
+    keys = saved(rows.groupBy(F.col("doc_id").alias("of_id")).agg(
+        F.min("text_key").alias("text_key"), F.max("text_key").alias("highest")), "passage_keys")
+    unique = keys.where("text_key != highest").isEmpty()
+    if unique:
+        # The id tells documents apart, which spares every seed the hash.
+        rows = rows.withColumn("text_key", F.lit(0).cast("long"))
     lead = F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")
     seeds = rows.mapInArrow(_seeds, f"{_DOC}, seed long, at int")
     # Aggregated before the join, so that a seed of very many documents does
@@ -327,8 +346,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     both = joined(chains, own, ("doc_id", "o_id"), ["text_key", "start", "stop"])
     both = joined(both, earlier, ("first_id", "r_id"), ["first_key", "first_start", "first_stop"])
-    return both.mapInArrow(_align, f"{_DOC}, copy_of long, start int, stop int, copy_start int, copy_stop int, "
-                                   "likeness double").distinct()
+    found = both.mapInArrow(_align, f"{_DOC}, copy_of long, start int, stop int, copy_start int, copy_stop int, "
+                                    "likeness double").distinct()
+    if unique:
+        found = found.drop("text_key").join(keys, F.col("doc_id").eqNullSafe(F.col("of_id"))).select(found.columns)
+    return found
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,6 +46,8 @@ GAP_COST = 0.4
 # far beyond the outermost seeds.
 REACH = 24
 
+# Size of the table of repeated seeds that every task gets, 16 MB.
+FILTER_BITS = 27
 # Matches are handled in slices of about this many, which bounds memory.
 LIST_ITEMS = 100_000
 
@@ -54,7 +56,8 @@ _CHAIN = (f"{_DOC}, first_id long, first_key long, start int, stop int, first_st
           "runs array<struct<at: int, shift: int, length: int>>")
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Seeds of each document; with ``repeated``, only those whose bit is set."""
     for batch in slices(batches, "text"):
         words = hash_words(batch.column("text"))
         marks = runs(words.hashes, SEED_WORDS)
@@ -62,6 +65,9 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = text[:len(marks)] == text[len(text) - len(marks):]
         # Of one seed in a row of equal words the first is enough.
         at = np.flatnonzero(whole & np.r_[True, marks[1:] != marks[:-1]][:len(marks)])
+        if repeated is not None:
+            bit = marks[at] >> np.uint64(64 - FILTER_BITS)
+            at = at[(repeated[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)) == 1]
         doc = text[at]
         owner = pa.array(doc)
         yield pa.RecordBatch.from_arrays(
@@ -284,6 +290,16 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "copy_of", "start", "stop", "copy_start", "copy_stop", "likeness"])
 
 
+def _bits(firsts: DataFrame) -> np.ndarray:
+    """A bit for the highest FILTER_BITS of each seed. It spares most seeds that
+    occur once the join; those that share a bit with others meet nothing there."""
+    found = firsts.groupBy(F.shiftrightunsigned("seed", 70 - FILTER_BITS).alias("word")).agg(F.expr(
+        f"bit_or(shiftleft(1L, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63 as int)))").alias("bits")).toArrow()
+    words = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return words
+
+
 def _firsts(found: DataFrame, key: str, *places: str) -> DataFrame:
     """The first document of each key that occurs more than once."""
     return (found.groupBy(key).agg(F.min(F.struct("doc_id", "text_key", *places)).alias("first"), F.count("*").alias("n"))
@@ -316,7 +332,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # not gather in one task.
     firsts = saved(_firsts(seeds, "seed", "at"), "passage_seeds")
     # One list per document, no longer than the document.
-    matches = saved(seeds.join(broadcast_if_small(firsts), "seed").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
+    known = rows.mapInArrow(partial(_seeds, repeated=_bits(firsts)), f"{_DOC}, seed long, at int")
+    matches = saved(known.join(broadcast_if_small(firsts), "seed").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
         "at", *lead, F.col("first.at").alias("first_at"))).alias("matches")), "passage_matches")
     spans = saved(matches.mapInArrow(_spans, f"{_DOC}, span long, at int, last int"), "passage_spans")
     together = spans.join(_firsts(spans, "span", "at", "last"), "span").select(

@@ -44,12 +44,12 @@ def test_passages_between_own_words(spark):
     shared = [draw.choices(vocabulary, k=55) for _ in range(3)]
     texts = []
     for _ in range(2):
-        own = [draw.choices(vocabulary, k=24) for _ in range(2)]
+        own = [draw.choices(vocabulary, k=23) for _ in range(2)]
         texts.append(" ".join(shared[0] + own[0] + shared[1] + own[1] + shared[2]))
     found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     covered = {w for r in found for w in range(r.start, r.stop)}
     assert {r.doc_id for r in found} == {1} and min(r.likeness for r in found) >= 0.8
-    assert covered >= {w for a in (0, 79, 158) for w in range(a, a + 55)}
+    assert covered >= {w for a in (0, 78, 156) for w in range(a, a + 55)}
 
 
 def test_evenly_edited_passages(spark):

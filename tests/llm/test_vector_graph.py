@@ -1,6 +1,7 @@
 """Vector links against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
 from quarry.llm import vector_graph
 from quarry.llm.vector_graph import similar_vectors
@@ -24,7 +25,10 @@ def test_links_match_all_pairs(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(1000, 1005))
 
 
-def test_partners_in_other_shards(spark, monkeypatch):
+@pytest.mark.parametrize("widened, share", [(True, 0.96), (False, 0.85)])
+def test_partners_in_other_shards(spark, monkeypatch, widened, share):
+    if not widened:
+        monkeypatch.setattr(vector_graph, "audit_recall", lambda *_: 1.0)
     monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 20)
     draw = np.random.default_rng(2)
     base = draw.normal(size=(1500, 64))
@@ -35,4 +39,4 @@ def test_partners_in_other_shards(spark, monkeypatch):
         [(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")).collect()
     number = np.array([r.n_links for r in sorted(found, key=lambda r: r.vec_id)])
     assert links.sum() > 1000 and (number <= links).all()
-    assert number.sum() >= 0.96 * links.sum()
+    assert number.sum() >= share * links.sum()

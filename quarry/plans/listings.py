@@ -426,7 +426,7 @@ def run_listing_order_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_search_listings(spark: SparkSession, folder: str) -> DataFrame:
     docs = listing_documents(*_tables(spark, folder))
-    return search_listings(docs, city="northvale", keywords="balcony quiet", region="*",
+    return search_listings(docs, city="northvale", keywords="osklum riverside", region="*",
                            price=PRICE_EDGES, area=AREA_EDGES, direction_above=0, rent_way_above=-1,
                            sort="price", ascending=True, offset=0, size=5)
 

@@ -23,6 +23,7 @@ from quarry.sources.tables import read_table
 SITE = "http://www.learnhub.example/"
 LOG_OFFSET_HOURS = 8
 TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
+UNDATED = "undated"
 
 PARSED_COLUMNS = ["ip", "ts", "url", "traffic", "source_file"]
 VISIT_COLUMNS = ["url", "cms_type", "cms_id", "traffic", "ip", "region", "ts", "day"]
@@ -399,10 +400,13 @@ def daily_weblog_job(spark: SparkSession, lines: DataFrame, ip_ranges: DataFrame
     """Parse and clean every line, keep visits of ``day`` (late lines in
     later files included), replace partition ``day`` of ``<root>/visits``
     and of both reports, and quarantine the rejected lines of the day. Lines
-    that do not parse count to the day in their file's name."""
+    that do not parse count to the day in their file's name; those of files
+    without one are quarantined under the day ``undated``."""
     parsed = parse_access_log(lines)
-    bad_lines = parsed.filter(F.col("reject_reason").isNotNull() & F.col("source_file").contains(day)).select(
-        "line", "source_file", "reject_reason")
+    file_day = F.coalesce(F.nullif(F.regexp_extract("source_file", r"([0-9]{8})(?!.*[0-9]{8})", 1), F.lit("")), F.lit(UNDATED))
+    unread = parsed.filter(F.col("reject_reason").isNotNull()).select("line", "source_file", "reject_reason", file_day.alias("day"))
+    bad_lines = unread.filter(F.col("day") == day).drop("day")
+    write_day(unread.filter(F.col("day") == UNDATED), f"{root}/quarantine", UNDATED)
     good = parsed.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS, "line")
     tagged = clean_visits(good, ip_ranges).filter(F.col("day") == day)
     rejects = (tagged.filter(F.col("reject_reason").isNotNull())

@@ -33,9 +33,10 @@ def _as_instant(df: DataFrame) -> DataFrame:
 def readings(batch: DataFrame, *needed: str) -> DataFrame:
     """Distinct events of one micro-batch that have a user, a time and the
     ``needed`` columns. Stored per batch, they are the durable state from
-    which the results of any arrival order are the same."""
+    which the results of any arrival order are the same. ``row`` is a hash of
+    all columns: events are repeats only if they are equal in every one."""
     return (_as_instant(batch).dropna(subset=["user_id", "ts", *needed])
-            .select("user_id", *EVENT_ORDER).distinct())
+            .select("user_id", *EVENT_ORDER, F.xxhash64(*batch.columns).alias("row")).distinct())
 
 
 def current_activity(events: DataFrame) -> DataFrame:

@@ -79,3 +79,13 @@ def test_results_do_not_depend_on_files(spark, sf001, tmp_path):
         def rounded(df):
             return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
         assert rounded(job(spark, str(tmp_path))) == rounded(job(spark, sf001))
+
+
+def test_events_that_differ_in_one_column_count_apart(spark):
+    rows = [(n % 5, 1.0 if n < 5 else 3.0, f"p{n % 2}") for n in range(10)]
+    events = spark.createDataFrame(rows, "event_id long, value double, props string").selectExpr(
+        "*", "1L AS user_id", "'view' AS event_type", "timestamp'2026-11-01 10:00:00' AS ts")
+    more = events.where("event_id = 0").withColumn("props", F.lit("other"))
+    stored = E.readings(events, "value").union(E.readings(events.union(more.limit(1)), "value"))
+    assert E.block_means(stored).count() == 1 and E.block_means(E.readings(events, "value")).first().mean_value == 2.0
+    assert stored.distinct().count() == 11

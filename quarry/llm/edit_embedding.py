@@ -9,8 +9,8 @@ around them, so an insertion does not shift later blocks and all blocks of a
 batch can be walked at once.
 
 The fingerprint samples what the walks wrote: positions are dealt to slots by
-hash and each slot keeps eight bits of its lowest one. The share of equal
-slots estimates how much two texts have in common.
+hash and each slot keeps a byte of its lowest one. The share of equal slots,
+of those that are filled, estimates how much two texts have in common.
 """
 
 from __future__ import annotations
@@ -76,7 +76,8 @@ def fingerprints(texts: list[str]) -> list[str]:
             going = at <= last
             if not going.all():
                 at, last, owner, written = at[going], last[going], owner[going], written[going]
-    digits = (lowest & 255).astype(np.uint8)
+    # Zero stands for a slot without any position.
+    digits = (lowest % 255 + 1).astype(np.uint8)
     digits[lowest == 2**63 - 1] = 0
     return [digits[i:i + SLOTS].tobytes().hex() for i in range(0, len(digits), SLOTS)]
 
@@ -107,10 +108,12 @@ def fingerprint_texts(docs: DataFrame, *text_columns: str) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal slots of two fingerprints, 0 to 1."""
+    """Share of equal slots of two fingerprints, 0 to 1. Slots that are empty
+    in both say nothing; two fingerprints of empty texts are alike."""
     slots = F.sequence(F.lit(1), F.lit(2 * SLOTS - 1), F.lit(2))
-    same = F.filter(slots, lambda i: F.substring(a, i, 2) == F.substring(b, i, 2))
-    return F.size(same) / F.lit(float(SLOTS))
+    filled = F.filter(slots, lambda i: (F.substring(a, i, 2) != "00") | (F.substring(b, i, 2) != "00"))
+    same = F.filter(filled, lambda i: F.substring(a, i, 2) == F.substring(b, i, 2))
+    return F.coalesce(F.try_divide(F.size(same), F.size(filled)), F.lit(1.0))
 
 
 def near_copies(docs: DataFrame, max_edits: float = 0.1, bands: int = 24, band_slots: int = 3) -> DataFrame:

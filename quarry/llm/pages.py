@@ -1,8 +1,10 @@
 """Main text of web pages by block rules in two passes.
 
-A page is cut into blocks of text at block-level tags. The first pass decides
-each block by link density, length and the density of stop words. Short
-blocks that these leave open take the verdict of the nearest decided block.
+A page is cut into blocks of text at block-level tags. If it has an article
+element, the article is what lies in it. Else the first pass decides each
+block by link density, length and the density of stop words, as far as the
+page's language has any here. Short blocks that these leave open take the
+verdict of the nearest decided block.
 Menus, forms, adverts, comments and the like are known by their tags, classes
 and ids and never become blocks.
 """
@@ -50,9 +52,14 @@ disclaimer discussion disqus footer gdpr login masthead menu modal nav navbar na
 pagination popup promo promotion recommended related replies respond search share sharing sidebar signup social
 sponsor sponsored subscribe toolbar widget
 """.split())
+# These say so only at the start of a name: "share-buttons", not "market-share".
+_LEADING_NAMES = frozenset("alert discussion notice promotion search share social".split())
 _PARAGRAPHS = frozenset("p li dt dd option".split())
+_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd".split())
 
 MAX_LINKS, SHORT, STOPS = 0.5, 70, 0.2
+# Pages with a smaller share of known stop words are in some other language.
+KNOWN_LANGUAGE = 0.05
 
 
 @dataclass
@@ -85,6 +92,19 @@ class _Page:
         self.parts, self.linked = [], 0
 
 
+def _names_chrome(name: str, value: str, article: bool) -> bool:
+    """Whether a class, id or role marks what surrounds an article. Text within
+    one needs a name that says nothing else."""
+    for part in value.split():
+        if article and (name in _TEXT_TAGS or name in _INLINE):
+            if part.lower() in _CHROME_NAMES - _LEADING_NAMES:
+                return True
+        elif any(w.lower() in _CHROME_NAMES and (i == 0 or w.lower() not in _LEADING_NAMES)
+                 for i, w in enumerate(_NAMES.findall(part))):
+            return True
+    return False
+
+
 def _is_chrome(name: str, attributes: str, article: bool) -> bool:
     if name in _CHROME or (name == "header" and not article):
         return True
@@ -96,7 +116,7 @@ def _is_chrome(name: str, attributes: str, article: bool) -> bool:
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
                 return True
         elif name not in ("html", "body", "article", "main"):
-            if not _CHROME_NAMES.isdisjoint(w.lower() for w in _NAMES.findall(value)):
+            if _names_chrome(name, value, article):
                 return True
             if not article and "header" in value.lower():
                 return True
@@ -149,16 +169,22 @@ def page_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
-def _decide(block: Block) -> bool | None:
+def _stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = [w.strip(".,;:!?\"'()[]*#%$&|").lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _decide(block: Block, known_language: bool) -> bool | None:
+    # In the article's own element, markup alone tells what is not text.
+    if block.within_article:
+        return True
     if block.linked > MAX_LINKS * len(block.text):
         return False
     if len(block.text) < SHORT:
         return None
-    words = [w.strip(".,;:!?\"'()[]*#%$&|").lower() for w in block.text.split()]
-    if sum(w in STOP_WORDS for w in words) >= STOPS * len(words):
-        return True
-    # Text in the article's own element needs more than rare words against it.
-    return None if block.within_article else False
+    stops, words = _stop_words(block.text)
+    return stops >= STOPS * words or not known_language
 
 
 def main_text(html: str) -> str:
@@ -166,7 +192,8 @@ def main_text(html: str) -> str:
     blocks = page_blocks(html)
     if any(b.within_article for b in blocks):
         blocks = [b for b in blocks if b.within_article]
-    verdicts = [_decide(b) for b in blocks]
+    stops, words = _stop_words(" ".join(b.text for b in blocks if not b.within_article))
+    verdicts = [_decide(b, stops >= KNOWN_LANGUAGE * words) for b in blocks]
     decided = [i for i, v in enumerate(verdicts) if v is not None]
     kept, after = [], 0
     for i, block in enumerate(blocks):
@@ -177,7 +204,7 @@ def main_text(html: str) -> str:
             near = decided[max(0, after - 1):after + 1]
             closest = min((abs(j - i) for j in near), default=0)
             # Of two equally near blocks one of the article is enough.
-            verdict = any(verdicts[j] for j in near if abs(j - i) == closest) if near else block.within_article
+            verdict = any(verdicts[j] for j in near if abs(j - i) == closest)
         if verdict:
             kept.append(block.text)
     return "\n".join(kept)

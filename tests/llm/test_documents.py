@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.edit_embedding import fingerprints, near_copies
+from quarry.llm.edit_embedding import fingerprints, likeness, near_copies
 from quarry.llm.mixing import mix_documents, rake
 from quarry.llm.pages import extract_pages, main_text
 from quarry.llm.preferences import preference_rows
@@ -74,6 +74,27 @@ def test_main_text(spark):
     assert texts[1] == main_text(PAGE) and texts[2] == ""
 
 
+def test_text_within_an_article_stays():
+    page = """<body><nav><a href=/>Home</a></nav><article><p class="market-share">Shares rose.</p>
+<p class="alert">Mind the gap.</p><p><a href=x>The whole paragraph is a link to the source of the story</a></p>
+<div class="share-buttons">Tweet</div><p class="ad">Buy now!</p><div class="market-share">Half of it.</div></article>"""
+    assert main_text(page).split("\n") == ["Shares rose.", "Mind the gap.", "The whole paragraph is a link to the source of the story", "Half of it."]
+
+
+def test_page_in_an_unlisted_language():
+    story = "Вчера вечером жители города собрались на площади, чтобы обсудить планы строительства новой школы и парка."
+    page = f"<body><ul><li><a href=/>Главная страница</a></li></ul><div><h1>Новости</h1><p>{story}</p><p>{story[:60]}</p></div><footer>©</footer>"
+    assert main_text(page).split("\n")[-2:] == [story, story[:60]]
+
+
+def test_likeness_of_short_texts(spark):
+    draw = np.random.default_rng(4)
+    texts = [("".join(draw.choice(list("etaoinshrdlu "), n)), "".join(draw.choice(list("etaoinshrdlu "), n))) for n in (10, 50, 100, 300) for _ in range(10)]
+    marks = [(*fingerprints([a, b]), a == b) for a, b in [*texts, ("", ""), ("a", "a"), ("", "a")]]
+    found = spark.createDataFrame(marks, "a string, b string, same boolean").select("same", likeness(F.col("a"), F.col("b")).alias("like")).collect()
+    assert all(r.like == 1 if r.same else r.like < 0.3 for r in found)
+
+
 def test_edit_fingerprints(spark):
     draw = np.random.default_rng(3)
     one, other = ("".join(draw.choice(list("etaoin shrdlu"), 3000)) for _ in range(2))

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quarry.llm.storage import saved
 from quarry.llm.words import SPACES, hash_words, slices
 from quarry.sources.tables import read_table
 
-# Labelled documents used to fit the model, at most.
-TRAINING_DOCS = 5000
+# Labelled documents used to fit the model and bytes of their texts, at most.
+TRAINING_DOCS, TRAINING_BYTES = 5000, 64 << 20
 # Sentences end at these bytes; all ASCII punctuation separates words.
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[list(b".!?\n")] = True
@@ -120,12 +121,23 @@ def fit_sentence_model(texts: pa.Array, toxic: np.ndarray, rounds: int = 200, ra
     return SentenceModel(table, float(weights[-1]))
 
 
-def train(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> SentenceModel:
-    """Fit the model on ``labelled`` (doc_id, text, toxic). Of more than
-    ``max_docs`` rows a fixed pseudo-random choice is used. Rows without a
-    label are ignored; without any label of one kind all scores are equal."""
-    rows = labelled.where("toxic is not null").select("text", "toxic", F.xxhash64("doc_id", "text").alias("draw"))
-    table = rows.orderBy("draw", "toxic").limit(max_docs).toArrow()
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> SentenceModel:
+    """Fit the model to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
+
+    Of more than ``max_docs`` labels a fixed pseudo-random choice is used, and
+    of their texts as many, in the order of the draw, as ``max_bytes`` hold.
+    Labels are chosen before they meet the documents, so only chosen texts
+    are moved. Rows without a label are ignored; without any label of one
+    kind all scores are equal.
+    """
+    draw = F.xxhash64("doc_id").alias("draw")
+    chosen = labels.where("toxic is not null AND doc_id is not null").select("doc_id", "toxic", draw).orderBy("draw", "toxic").limit(max_docs)
+    rows = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity_sample")
+    so_far = Window.orderBy("draw", "toxic").rowsBetween(Window.unboundedPreceding, 0)
+    # One short row per chosen label.
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(so_far).alias("bytes")
+    last = rows.select("draw", size).where(F.col("bytes") <= max_bytes).agg(F.max("draw")).first()[0]
+    table = rows.where(F.col("draw") <= F.lit(last)).orderBy("draw", "toxic").limit(max_docs).select("text", "toxic").toArrow()
     return fit_sentence_model(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(float))
 
 
@@ -169,8 +181,7 @@ def held_out():
 
 def train_on_tables(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """Fit the model to the labels that are not held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train(docs, labels.where(~held_out()))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

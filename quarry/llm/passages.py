@@ -13,7 +13,8 @@
    long and alike enough is a repeated passage.
 
 A passage shared by many documents is compared with first occurrences only,
-so the work grows with the number of occurrences, not of their pairs.
+so the work grows with the number of occurrences, not of their pairs. Copies of
+whole texts are told by their hashes; only the first is searched for passages.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quarry.llm.repeats import is_repeated, lead_to_first, repeated_bits
 from quarry.llm.storage import saved
 from quarry.llm.words import hash_words, mix, runs, slices
 from quarry.operators.sizing import broadcast_if_small
@@ -46,33 +48,52 @@ GAP_COST = 0.4
 # far beyond the outermost seeds.
 REACH = 24
 
-# Size of the table of repeated seeds that every task gets, 16 MB.
-FILTER_BITS = 27
+# Bytes of text per seed, roughly.
+SEED_BYTES = 6
 # Matches are handled in slices of about this many, which bounds memory.
 LIST_ITEMS = 100_000
 
 _DOC = "doc_id long, text_key long"
+_PASSAGE = f"{_DOC}, copy_of long, start int, stop int, copy_start int, copy_stop int, likeness double"
 _CHAIN = (f"{_DOC}, first_id long, first_key long, start int, stop int, first_start int, first_stop int, "
           "runs array<struct<at: int, shift: int, length: int>>")
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Seeds of each document; with ``repeated``, only those whose bit is set."""
+def _found_seeds(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of the texts of a batch, the row and the first word of each."""
+    words = hash_words(batch.column("text"))
+    marks = runs(words.hashes, SEED_WORDS)
+    text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
+    whole = text[:len(marks)] == text[len(text) - len(marks):]
+    # Of one seed in a row of equal words the first is enough.
+    at = np.flatnonzero(whole & np.r_[True, marks[1:] != marks[:-1]][:len(marks)])
+    return marks[at], text[at], at - words.bounds[text[at]]
+
+
+def _seed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (_found_seeds(batch)[0] for batch in slices(batches, "text"))
+
+
+def _seeds(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Seeds of each document that may occur more than once."""
     for batch in slices(batches, "text"):
-        words = hash_words(batch.column("text"))
-        marks = runs(words.hashes, SEED_WORDS)
-        text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
-        whole = text[:len(marks)] == text[len(text) - len(marks):]
-        # Of one seed in a row of equal words the first is enough.
-        at = np.flatnonzero(whole & np.r_[True, marks[1:] != marks[:-1]][:len(marks)])
-        if repeated is not None:
-            bit = marks[at] >> np.uint64(64 - FILTER_BITS)
-            at = at[(repeated[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)) == 1]
-        doc = text[at]
-        owner = pa.array(doc)
+        marks, doc, at = _found_seeds(batch)
+        some = is_repeated(repeated, marks)
+        owner = pa.array(doc[some])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(owner), batch.column("text_key").take(owner), pa.array(marks[at].view(np.int64)),
-             pa.array((at - words.bounds[doc]).astype(np.int32))], ["doc_id", "text_key", "seed", "at"])
+            [batch.column("doc_id").take(owner), batch.column("text_key").take(owner), pa.array(marks[some].view(np.int64)),
+             pa.array(at[some].astype(np.int32))], ["doc_id", "text_key", "seed", "at"])
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents that are copies as a whole, if they are long enough."""
+    for batch in slices(batches, "text"):
+        words = np.diff(hash_words(batch.column("text")).bounds).astype(np.int32)
+        long_ = pa.array(np.flatnonzero(words >= MIN_WORDS))
+        stop, start = pa.array(words).take(long_), pa.array(np.zeros(len(long_), np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(n).take(long_) for n in ("doc_id", "text_key", "copy_of")), start, stop, start, stop, pa.array(np.ones(len(long_)))],
+            ["doc_id", "text_key", "copy_of", "start", "stop", "copy_start", "copy_stop", "likeness"])
 
 
 def chain_runs(at: np.ndarray, to: np.ndarray, length: np.ndarray) -> list[list[int]]:
@@ -130,8 +151,9 @@ def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
             dict(zip(fields.type.names, fields.flatten())))
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of words whose seeds lead apart, as a hash of where they lead."""
+def _found_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Spans of words whose seeds lead apart: first and last seed, with the row
+    in the higher bits, and a hash of where the span leads."""
     for batch in _short(batches):
         doc, fields = _lists(batch)
         at = fields["at"].to_numpy().astype(np.int64)
@@ -157,7 +179,18 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             between = np.where(word[middle[i]] == word[i] + words // 2, leads_to[middle[i]], np.uint64(0))
             span = mix(mix(mix(leads_to[i] + np.uint64(words)) + between) + leads_to[last[i]])
             parts.append((word[i], word[i] + words - SEED_WORDS, span))
-        first, last, span = (np.concatenate(p) for p in zip(*parts))
+        yield batch, *(np.concatenate(p) for p in zip(*parts))
+
+
+def _span_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (span for _, _, _, span in _found_spans(batches))
+
+
+def _spans(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Spans of each document that may occur more than once."""
+    for batch, first, last, span in _found_spans(batches):
+        some = is_repeated(repeated, span)
+        first, last, span = first[some], last[some], span[some]
         owner = pa.array(first >> 32)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(owner), batch.column("text_key").take(owner), pa.array(span.view(np.int64)),
@@ -290,22 +323,6 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "copy_of", "start", "stop", "copy_start", "copy_stop", "likeness"])
 
 
-def _bits(firsts: DataFrame) -> np.ndarray:
-    """A bit for the highest FILTER_BITS of each seed. It spares most seeds that
-    occur once the join; those that share a bit with others meet nothing there."""
-    found = firsts.groupBy(F.shiftrightunsigned("seed", 70 - FILTER_BITS).alias("word")).agg(F.expr(
-        f"bit_or(shiftleft(1L, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63 as int)))").alias("bits")).toArrow()
-    words = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return words
-
-
-def _firsts(found: DataFrame, key: str, *places: str) -> DataFrame:
-    """The first document of each key that occurs more than once."""
-    return (found.groupBy(key).agg(F.min(F.struct("doc_id", "text_key", *places)).alias("first"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"))
-
-
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find passages of 50 or more words that an earlier document has too.
 
@@ -320,25 +337,33 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
-    keys = saved(rows.groupBy(F.col("doc_id").alias("of_id")).agg(
-        F.min("text_key").alias("text_key"), F.max("text_key").alias("highest")), "passage_keys")
+    texts = saved(rows.where("text <> ''").groupBy("doc_id", "text_key", F.xxhash64(F.lit(1), "text").alias("check"))
+                  .agg(F.max(F.octet_length("text")).alias("bytes")), "passage_texts")
+    keys = texts.groupBy(F.col("doc_id").alias("of_id")).agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("highest"))
     unique = keys.where("text_key != highest").isEmpty()
+    # Later copies of a whole text are known without their seeds.
+    firsts = texts.groupBy("text_key", "check").agg(F.min(F.struct("doc_id")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = texts.join(firsts, ["text_key", "check"]).select(
+        F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), F.col("first.doc_id").alias("copy_of"), F.lit(True).alias("is_copy"))
+    copies = saved(copies.where("NOT of_id <=> copy_of"), "passage_copies")
+    same_row = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))
+    rows = rows.join(broadcast_if_small(copies), same_row, "left").drop("of_id", "of_key")
+    whole = rows.where("is_copy").mapInArrow(_whole, _PASSAGE)
+    rows = rows.where("is_copy is null").select("doc_id", "text_key", "text")
     if unique:
         # The id tells documents apart, which spares every seed the hash.
         rows = rows.withColumn("text_key", F.lit(0).cast("long"))
-    lead = F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")
-    seeds = rows.mapInArrow(_seeds, f"{_DOC}, seed long, at int")
-    # Aggregated before the join, so that a seed of very many documents does
-    # not gather in one task.
-    firsts = saved(_firsts(seeds, "seed", "at"), "passage_seeds")
+
+    size = (texts.agg(F.sum("bytes")).first()[0] or 0) // SEED_BYTES
+    seeds = rows.mapInArrow(partial(_seeds, repeated=repeated_bits(rows.select("text"), _seed_keys, size)), f"{_DOC}, seed long, at int")
+    lead = F.col("first_doc_id").alias("first_id"), F.col("first_text_key").alias("first_key")
     # One list per document, no longer than the document.
-    known = rows.mapInArrow(partial(_seeds, repeated=_bits(firsts)), f"{_DOC}, seed long, at int")
-    matches = saved(known.join(broadcast_if_small(firsts), "seed").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
-        "at", *lead, F.col("first.at").alias("first_at"))).alias("matches")), "passage_matches")
-    spans = saved(matches.mapInArrow(_spans, f"{_DOC}, span long, at int, last int"), "passage_spans")
-    together = spans.join(_firsts(spans, "span", "at", "last"), "span").select(
+    matches = saved(lead_to_first(seeds, "seed", ["doc_id", "text_key", "at"]).groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("at", *lead, "first_at")).alias("matches")), "passage_matches")
+    spans = matches.mapInArrow(partial(_spans, repeated=repeated_bits(matches, _span_keys, size)), f"{_DOC}, span long, at int, last int")
+    together = lead_to_first(spans, "span", ["doc_id", "text_key", "at", "last"]).select(
         "doc_id", "text_key", *lead, F.inline(F.array(*[
-            F.struct(F.col(n).alias("at"), F.col(f"first.{n}").alias("first_at")) for n in ("at", "last")])))
+            F.struct(F.col(n).alias("at"), F.col(f"first_{n}").alias("first_at")) for n in ("at", "last")])))
     together = together.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("at", "first_id", "first_key", "first_at")).alias("matches"))
     chains = saved(matches.mapInArrow(_chains, _CHAIN).union(
@@ -363,11 +388,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     both = joined(chains, own, ("doc_id", "o_id"), ["text_key", "start", "stop"])
     both = joined(both, earlier, ("first_id", "r_id"), ["first_key", "first_start", "first_stop"])
-    found = both.mapInArrow(_align, f"{_DOC}, copy_of long, start int, stop int, copy_start int, copy_stop int, "
-                                    "likeness double").distinct()
+    found = both.mapInArrow(_align, _PASSAGE).distinct()
     if unique:
         found = found.drop("text_key").join(keys, F.col("doc_id").eqNullSafe(F.col("of_id"))).select(found.columns)
-    return found
+    return found.union(whole.distinct())
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

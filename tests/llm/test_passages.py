@@ -81,3 +81,11 @@ def test_passages_of_parts_known_from_others(spark):
     found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.copy_of) for r in found} == {(i, i - 1) for i in whole}
     assert all(r.start <= 30 and r.stop >= 120 for r in found)
+
+
+def test_copies_of_whole_texts(spark):
+    draw = random.Random(8)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(n)) for n in (60, 49, 80)]
+    rows = [(1, texts[0]), (2, texts[0]), (3, texts[1]), (4, texts[1]), (None, texts[2]), (5, texts[2]), (5, texts[2]), (6, ""), (7, "")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).drop("text_key")
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 0, 60, 0, 60, 1.0), (5, None, 0, 80, 0, 80, 1.0)]

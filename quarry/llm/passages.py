@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ LIST_ITEMS = 100_000
 _DOC = "doc_id long, text_key long"
 _PASSAGE = f"{_DOC}, copy_of long, start int, stop int, copy_start int, copy_stop int, likeness double"
 _CHAIN = (f"{_DOC}, first_id long, first_key long, start int, stop int, first_start int, first_stop int, "
-          "runs array<struct<at: int, shift: int, length: int>>")
+          "runs array<struct<chain: int, at: int, shift: int, length: int>>")
 
 
 def _found_seeds(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,6 +199,28 @@ def _spans(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[
             ["doc_id", "text_key", "span", "at", "last"])
 
 
+def _reach(chain: list[tuple[int, int, int]]) -> list[int]:
+    """Words on both sides, from and to, that the runs (at, shift, length) of a
+    chain are aligned within."""
+    (at, shift, _), (end, end_shift, length) = chain[0], chain[-1]
+    return [max(0, at - REACH), end + length + REACH, max(0, at + shift - REACH), end + end_shift + length + REACH]
+
+
+def _joined(chains: list[list[tuple[int, int, int]]]) -> list[tuple[list[int], list[list[tuple[int, int, int]]]]]:
+    """Chains to one document, joined where they overlap on both sides, as those
+    of a passage that repeats again and again do; with the words they need."""
+    out: list[tuple[list[int], list[list[tuple[int, int, int]]]]] = []
+    for chain in sorted(chains):
+        new = _reach(chain)
+        last = out[-1][0] if out else [0, -1, 0, -1]
+        if new[0] <= last[1] and new[2] <= last[3] and last[2] <= new[3]:
+            last[:] = [min(last[0], new[0]), max(last[1], new[1]), min(last[2], new[2]), max(last[3], new[3])]
+            out[-1][1].append(chain)
+        else:
+            out.append((new, [chain]))
+    return out
+
+
 def _chains(batches: Iterator[pa.RecordBatch], fewest: int = MIN_SEEDS) -> Iterator[pa.RecordBatch]:
     """Chains of at least ``fewest`` matches."""
     schema = None
@@ -227,18 +250,18 @@ def _chains(batches: Iterator[pa.RecordBatch], fewest: int = MIN_SEEDS) -> Itera
                 continue
             x, y, n = at[first[a:b]], to[first[a:b]], length[a:b]
             d = int(doc[first[a]])
-            for chain in [[0]] if b - a == 1 else chain_runs(x, y, n):
-                start, stop = int(x[chain[0]]), int(x[chain[-1]] + n[chain[-1]])
-                if stop - start + 2 * REACH >= MIN_WORDS and seeds[a:b][chain].sum() >= fewest:
-                    out.append({"doc_id": ids[d], "text_key": keys[d], "first_id": first_ids[a], "first_key": int(key[first[a]]),
-                                "start": max(0, start - REACH), "stop": stop + REACH,
-                                "first_start": max(0, int(y[chain[0]]) - REACH),
-                                "first_stop": int(y[chain[-1]] + n[chain[-1]]) + REACH,
-                                "runs": [{"at": int(x[i]), "shift": int(y[i] - x[i]), "length": int(n[i])} for i in chain]})
+            chains = [[(int(x[i]), int(y[i] - x[i]), int(n[i])) for i in chain]
+                      for chain in ([[0]] if b - a == 1 else chain_runs(x, y, n))
+                      if x[chain[-1]] + n[chain[-1]] - x[chain[0]] + 2 * REACH >= MIN_WORDS and seeds[a:b][chain].sum() >= fewest]
+            for words, joined in _joined(chains):
+                out.append({"doc_id": ids[d], "text_key": keys[d], "first_id": first_ids[a], "first_key": int(key[first[a]]),
+                            **dict(zip(("start", "stop", "first_start", "first_stop"), words)),
+                            "runs": [{"chain": c, "at": at_, "shift": shift, "length": size}
+                                     for c, chain in enumerate(joined) for at_, shift, size in chain]})
         schema = schema or pa.schema([
             *[(n, pa.int64()) for n in ("doc_id", "text_key", "first_id", "first_key")],
             *[(n, pa.int32()) for n in ("start", "stop", "first_start", "first_stop")],
-            ("runs", pa.list_(pa.struct([(n, pa.int32()) for n in ("at", "shift", "length")])))])
+            ("runs", pa.list_(pa.struct([(n, pa.int32()) for n in ("chain", "at", "shift", "length")])))])
         yield pa.RecordBatch.from_pylist(out, schema)
 
 
@@ -291,30 +314,39 @@ def alike_parts(spots: np.ndarray) -> Iterator[np.ndarray]:
             left += [part[:i], part[j:]]
 
 
+def _passages(own: np.ndarray, first: np.ndarray, chain: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
+    """Passages around one chain between two lists of words, in which its runs
+    (at, shift, length) lie."""
+    # The word of the first list that each own word equals.
+    partner = np.full(len(own), -1)
+    for at, shift, length in chain:
+        # Own word j lies opposite word j + shift.
+        low, high = max(0, -shift), min(len(own), len(first) - shift)
+        equal = own[low:high] == first[low + shift:high + shift]
+        a, b = _best_around(equal, at - low, at - low + length)
+        same = low + a + np.flatnonzero(equal[a:b])
+        partner[same] = same + shift
+    spots = np.flatnonzero(partner >= 0)
+    # Stretches without any match separate passages.
+    for stretch in np.split(spots, np.flatnonzero(np.diff(spots) > REACH) + 1):
+        for part in alike_parts(stretch):
+            a, b = int(part[0]), int(part[-1]) + 1
+            yield a, b, int(partner[part].min()), int(partner[part].max()) + 1, len(part) / (b - a)
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = [], []
         for i, row in enumerate(batch.select(["start", "first_start", "runs", "words", "first_words"]).to_pylist()):
             own, first = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["first_words"], "<u4")
-            # The word of the first region that each own word equals.
-            partner = np.full(len(own), -1)
-            for run in row["runs"]:
-                # Word j of the first region lies opposite word j - offset here.
-                offset = row["start"] + run["shift"] - row["first_start"]
-                low, high = max(0, -offset), min(len(own), len(first) - offset)
-                equal = own[low:high] == first[low + offset:high + offset]
-                at = run["at"] - row["start"] - low
-                a, b = _best_around(equal, at, at + run["length"])
-                same = low + a + np.flatnonzero(equal[a:b])
-                partner[same] = same + offset
-            spots = np.flatnonzero(partner >= 0)
-            # Stretches without any match separate passages.
-            for stretch in np.split(spots, np.flatnonzero(np.diff(spots) > REACH) + 1):
-                for part in alike_parts(stretch):
-                    a, b = int(part[0]), int(part[-1]) + 1
+            for _, runs_ in groupby(row["runs"], key=lambda r: r["chain"]):
+                chain = [(r["at"], r["shift"], r["length"]) for r in runs_]
+                start, stop, first_start, first_stop = _reach(chain)
+                near = [(at - start, shift + start - first_start, length) for at, shift, length in chain]
+                for a, b, c, d, likeness in _passages(own[start - row["start"]:stop - row["start"]],
+                                                      first[first_start - row["first_start"]:first_stop - row["first_start"]], near):
                     rows.append(i)
-                    found.append((a + row["start"], b + row["start"], int(partner[part].min()) + row["first_start"],
-                                  int(partner[part].max()) + 1 + row["first_start"], len(part) / (b - a)))
+                    found.append((a + start, b + start, c + first_start, d + first_start, likeness))
         taken = pa.array(rows, pa.int64())
         columns = list(zip(*found)) or [()] * 5
         yield pa.RecordBatch.from_arrays(

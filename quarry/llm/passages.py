@@ -359,7 +359,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """Find passages of 50 or more words that an earlier document has too.
 
     Documents are ordered by id, those without one first. Returns one row per
-    passage: ``doc_id``, ``text_key`` (hash of the text), ``start`` and
+    passage: ``doc_id``, ``text_key`` (hash of the text if an id stands
+    for several texts, else 0), ``start`` and
     ``stop`` (its words, the last excluded), ``copy_of`` (the earlier
     document), ``copy_start``, ``copy_stop`` and ``likeness`` (share of equal
     words, 0.8 or more). A passage with parts from several documents gives
@@ -368,11 +369,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     as one document.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
-    texts = saved(rows.where("text <> ''").groupBy("doc_id", "text_key", F.xxhash64(F.lit(1), "text").alias("check"))
+    rows = rows.where("text <> ''").withColumn("text_key", F.xxhash64("text"))
+    texts = saved(rows.groupBy("doc_id", "text_key", F.xxhash64(F.lit(1), "text").alias("check"))
                   .agg(F.max(F.octet_length("text")).alias("bytes")), "passage_texts")
-    keys = texts.groupBy(F.col("doc_id").alias("of_id")).agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("highest"))
-    unique = keys.where("text_key != highest").isEmpty()
+    unique = texts.groupBy("doc_id").count().where("count > 1").isEmpty()
     # Later copies of a whole text are known without their seeds.
     firsts = texts.groupBy("text_key", "check").agg(F.min(F.struct("doc_id")).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = texts.join(firsts, ["text_key", "check"]).select(
@@ -380,11 +380,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     copies = saved(copies.where("NOT of_id <=> copy_of"), "passage_copies")
     same_row = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))
     rows = rows.join(broadcast_if_small(copies), same_row, "left").drop("of_id", "of_key")
-    whole = rows.where("is_copy").mapInArrow(_whole, _PASSAGE)
-    rows = rows.where("is_copy is null").select("doc_id", "text_key", "text")
     if unique:
         # The id tells documents apart, which spares every seed the hash.
         rows = rows.withColumn("text_key", F.lit(0).cast("long"))
+    whole = rows.where("is_copy").mapInArrow(_whole, _PASSAGE)
+    rows = rows.where("is_copy is null").select("doc_id", "text_key", "text")
 
     size = (texts.agg(F.sum("bytes")).first()[0] or 0) // SEED_BYTES
     seeds = rows.mapInArrow(partial(_seeds, repeated=repeated_bits(rows.select("text"), _seed_keys, size)), f"{_DOC}, seed long, at int")
@@ -421,8 +421,6 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     both = joined(chains, own, ("doc_id", "o_id"), ["text_key", "start", "stop"])
     both = joined(both, earlier, ("first_id", "r_id"), ["first_key", "first_start", "first_stop"])
     found = both.mapInArrow(_align, _PASSAGE).distinct()
-    if unique:
-        found = found.drop("text_key").join(keys, F.col("doc_id").eqNullSafe(F.col("of_id"))).select(found.columns)
     return found.union(whole.distinct())
 
 
@@ -452,7 +450,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
         F.collect_set(F.struct("start", "stop")).alias("spans"))
     rows = docs.select(F.struct("*").alias("row"), "text", F.col("doc_id").cast("long").alias("id"),
                        F.xxhash64("text").alias("key"))
-    rows = rows.join(spans, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key")), "left")
+    same_text = (F.col("text") != "") & ((F.col("of_key") == 0) | (F.col("key") == F.col("of_key")))
+    rows = rows.join(spans, F.col("id").eqNullSafe(F.col("of_id")) & same_text, "left")
     return rows.select("row", "text", "spans").mapInArrow(
         _cut, f"row {rows.schema['row'].dataType.simpleString()}, text string")
 

@@ -89,3 +89,12 @@ def test_copies_of_whole_texts(spark):
     rows = [(1, texts[0]), (2, texts[0]), (3, texts[1]), (4, texts[1]), (None, texts[2]), (5, texts[2]), (5, texts[2]), (6, ""), (7, "")]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).drop("text_key")
     assert sorted(map(tuple, found.collect())) == [(2, 1, 0, 60, 0, 60, 1.0), (5, None, 0, 80, 0, 80, 1.0)]
+
+
+def test_empty_texts_under_the_id_of_another(spark):
+    draw = random.Random(9)
+    passage, own = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(2))
+    rows = [(1, passage), (2, f"{own} {passage}"), (2, None), (2, ""), (1, "")]
+    left = cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["row"]["doc_id"], r.text and r.text.strip()) for r in left if r.text is not None) == sorted(
+        [(1, passage), (2, own), (2, ""), (1, "")]) and len(left) == 5

@@ -11,7 +11,8 @@ from quarry.operators.sizing import broadcast_if_small
 # Records span lines, quotes are doubled, and spaces and backslashes are kept.
 # A missing value is empty without quotes, an empty text has them.
 CSV_FORMAT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_MISSING = "﷐"
+# Stands for a missing value while files are read; no text holds this character.
+_MISSING = "\ufdd0"
 
 
 def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

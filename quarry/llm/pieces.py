@@ -4,7 +4,9 @@ Texts are cut where no piece of the vocabulary can cross: before a space mark
 and around line breaks. The distinct words of a batch that are not known yet
 become one flat array of symbols. Each round finds the best pair of every
 word, merges it from the left in all words at once and compacts the array,
-until no pair is left.
+until no pair is left. In long words, such as lines of Chinese text or encoded
+data, each pair competes only with those near enough to affect it, so that the
+number of rounds doesn't grow with the word.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _NONE = np.iinfo(np.int64).max
 # Words whose pieces a Python worker remembers; beyond it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+# Words of more characters merge in many places per round.
+LONG_WORD = 128
 
 
 class _PairTable:
@@ -104,6 +108,12 @@ class PieceModel:
                 for part in (p[:k], p[k:]):
                     if part in normal and rank[p] <= rank[part]:
                         self.alone[normal[part]] = True
+        # Different pieces of one rank take turns as well.
+        ids, ranks = np.array([*normal.values()]), np.array([rank[p] for p in normal])
+        self.tied = np.zeros(self.pieces, bool)
+        self.tied[ids[np.bincount(ranks)[ranks] > 1]] = True
+        # Two pieces that grow from places further apart share no character.
+        self.reach = 1 << (2 * max(map(len, normal)) - 1).bit_length()
 
         self.surface = [b""] * self.pieces
         for i, p in enumerate(proto.pieces):
@@ -148,14 +158,62 @@ class PieceModel:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.pair_ranks[self.pairs.find(left << 32 | right)]
+
+    def _merge_long(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Same result as :meth:`_merge`, in few rounds for words of any length.
+
+        A pair can merge before better pairs elsewhere if none of them lies
+        within ``reach``: pieces have a greatest length, so what grows there
+        never meets what grows here. Equal pairs merge together unless the new
+        piece may go on merging at once; then they take turns from the left.
+        """
+        while len(symbols) > 1:
+            at = self.pairs.find(symbols[:-1] << 32 | symbols[1:])
+            at[word[:-1] != word[1:]] = -1
+            if (at < 0).all():
+                break
+            ranks, merged = self.pair_ranks[at], self.pair_ids[at]
+            margin = np.full(self.reach, _NONE)
+            nearby, width = np.concatenate([margin, ranks, margin]), 1
+            while width < self.reach:
+                nearby = np.minimum(nearby[:-width], nearby[width:])
+                width *= 2
+            before, after = nearby[:len(ranks)], nearby[self.reach:][:len(ranks)]
+            best = (at >= 0) & (ranks <= before) & (ranks <= after)
+
+            goes_on = self.tied.copy()
+            spots = np.flatnonzero((at >= 0) & self.alone[merged])
+            new = merged[spots]
+            follow = np.minimum(self._ranks(symbols[np.maximum(spots - 1, 0)], new),
+                                self._ranks(new, symbols[np.minimum(spots + 2, len(symbols) - 1)]))
+            goes_on[new[np.minimum(follow, self._ranks(new, new)) <= ranks[spots]]] = True
+
+            # In a run of overlapping pairs every second one merges, as far as
+            # all pairs before it are free to merge.
+            places = np.arange(len(ranks))
+            start = np.maximum.accumulate(np.where(np.r_[True, ranks[1:] != ranks[:-1]], places, 0))
+            held = np.cumsum(~best)
+            free = held - held[start] + ~best[start] == 0
+            chosen = np.flatnonzero(best & np.where(goes_on[merged], ranks < before, free & ((places - start) % 2 == 0)))
+            symbols = symbols.copy()
+            symbols[chosen] = merged[chosen]
+            symbols, word = np.delete(symbols, chosen + 1), np.delete(word, chosen + 1)
+        return symbols, word
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
         text = "".join(words)
         # Characters outside the vocabulary count down from -1.
         chars = {c: self.chars.get(c, -1 - ord(c)) for c in set(text)}
         symbols = np.fromiter(map(chars.__getitem__, text), np.int64, len(text))
-        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-        symbols, word = self._merge(symbols, word)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        word, long = np.repeat(np.arange(len(words)), lengths), np.repeat(lengths > LONG_WORD, lengths)
+        parts = self._merge(symbols[~long], word[~long]), self._merge_long(symbols[long], word[long])
+        symbols, word = map(np.concatenate, zip(*parts))
+        order = np.argsort(word, kind="stable")
+        symbols, word = symbols[order], word[order]
         odd = np.flatnonzero((symbols < 0) | (symbols >= self.pieces))
         if len(odd):
             # Characters without a piece of their own become bytes.

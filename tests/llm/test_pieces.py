@@ -26,6 +26,39 @@ def test_same_ids_and_text_as_the_library():
         assert pieces.decode(ids) == library.decode(expected)
 
 
+def long_words():
+    """Made-up words without spaces: random, repetitive and mixed."""
+    draw = random.Random(3)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "ACGT", "etaoinshr", "日本語中国人的一是不了在", "-=_*#.",
+                 "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "ßñéЖабвгд\x00🎉"]
+    words = ["".join(draw.choices(a, k=draw.choice([129, 300, 1000]))) for a in alphabets for _ in range(60)]
+    parts = ["ation", "the", "ing", "ha", "ah", "er", "tion", "aa", "a", "=-", "International", "ment"]
+    words += ["".join(draw.choices(parts, k=draw.choice([60, 400]))) for _ in range(300)]
+    return words + [p * 500 for p in parts] + ["a" * n for n in range(129, 160)]
+
+
+def test_long_words_encode_like_the_library():
+    with open(default_model(), "rb") as file:
+        model = file.read()
+    library, pieces = sentencepiece.SentencePieceProcessor(model_proto=model), PieceModel(model)
+    words = long_words()
+    for word, ids in zip(words, pieces.encode(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_bos=True, add_eos=True), repr(word)
+
+
+def test_rounds_do_not_grow_with_the_word(monkeypatch):
+    with open(default_model(), "rb") as file:
+        pieces = PieceModel(file.read())
+    rounds, find = [], pieces.pairs.find
+    monkeypatch.setattr(pieces.pairs, "find", lambda keys: rounds.append(len(keys)) or find(keys))
+    counts = []
+    for length in (5_000, 80_000):
+        rounds.clear()
+        pieces.encode(["".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=length)), "ha" * (length // 2)])
+        counts.append(len(rounds))
+    assert counts[1] < 2 * counts[0]
+
+
 def test_rows_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, "Hello there", 5), (1, None, 6)], "doc_id long, text string, n_tokens int")
     rows = {r["row"]["n_tokens"]: r for r in encode_documents(docs).collect()}

@@ -50,7 +50,7 @@ def storage_root(spark: SparkSession) -> str:
 
 # Version of the folder layout and of the state kept in it; a change to a
 # job's stored state bumps it so no run resumes from incompatible state.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -1,5 +1,5 @@
-"""Hot keys: salted two-stage aggregation and joins that broadcast only the
-hottest keys.
+"""Hot keys: salted two-stage aggregation, and joins that broadcast only the
+hottest keys or deal them out in slices.
 
 Spark already combines sums and counts map-side, so a hot key costs little
 there. What a hot key breaks is work that cannot be pre-combined — exact
@@ -66,3 +66,17 @@ def skew_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "i
     hot_part = big.filter(is_hot).join(hot_side, list(on), how)
     cold_part = big.filter(~is_hot).join(other.filter(~is_hot), list(on), how)
     return hot_part.unionByName(cold_part)
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str,
+                how: str = "inner", slices: int = 256) -> DataFrame:
+    """The same rows as ``rows.join(lookup, on, how)`` (inner or left), for a
+    ``lookup`` with few rows per key and any size. A key's rows are dealt into
+    slices by the column ``spread_by``. The lookup first joins the slices that
+    exist, at most ``slices`` per key, and these rows then join slice by
+    slice, so a key with a third of all rows is spread over many tasks."""
+    if how not in ("inner", "left"):
+        raise ValueError("spread_join supports inner and left joins")
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(slices)))
+    found = sliced.select(*on, "_slice").distinct().join(lookup, list(on))
+    return sliced.join(found, [*on, "_slice"], how).drop("_slice")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quarry.functions.timefmt import utc_date, utc_instant
 from quarry.operators.scan import keyed_positions, last_before, prefix_sum
 from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.skew import spread_join
 from quarry.session import job_folder, run_folder
 from quarry.sources.tables import read_table
 
@@ -85,7 +86,7 @@ def allocate_claims(requests: DataFrame, templates: DataFrame, tokens: DataFrame
         F.count(F.lit(1)).alias("_ntok"))
     t = (templates.select("template_id", "limit", "has_token", "start", "end")
          .join(ntok, "template_id", "left"))
-    c = claims.join(t, "template_id", "left")
+    c = spread_join(claims, t, ["template_id"], "request_id", "left")
     known = F.col("limit").isNotNull()
     active = known & (F.col("ts") >= _day_start(F.col("start"))) & (F.col("ts") < _day_start(F.col("end")))
     c = c.withColumn("_known", known).withColumn("_active", active)
@@ -109,8 +110,11 @@ def allocate_claims(requests: DataFrame, templates: DataFrame, tokens: DataFrame
     # character so a template with very many tokens is spread over tasks.
     numbered = keyed_positions(tokens.select("template_id", "token").distinct(), ["template_id"],
                                ["token"], F.substring("token", 1, 1), "_n")
-    c = c.join(numbered, ["template_id", "_n"], "left").withColumn(
-        "token", F.when(F.col("granted") & F.col("has_token"), F.col("token")))
+    # Claims that get no token share the number of the last active claim;
+    # negative numbers keep them apart and match nothing.
+    c = c.withColumn("_n", F.when(F.col("granted") & F.col("has_token"), F.col("_n"))
+                     .otherwise(-1 - F.pmod(F.xxhash64("request_id"), F.lit(1 << 30))))
+    c = c.join(numbered, ["template_id", "_n"], "left")
     return c.select("request_id", "user_id", "template_id", "ts", "granted", "reason", "token",
                     F.col("remaining").cast("long"))
 
@@ -163,7 +167,7 @@ def wallet(passes: DataFrame, templates: DataFrame, merchants: DataFrame) -> Dat
     merchant is unknown are left out. Users match by equal id only."""
     t = templates.select("template_id", "title", "merchant_id")
     m = merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant_name"))
-    return (passes.join(t, "template_id").join(m, "merchant_id")
+    return (spread_join(passes, t.join(m, "merchant_id"), ["template_id"], "request_id")
             .select("user_id", F.col("request_id").alias("pass_request_id"), "template_id", "title",
                     "merchant_name", "token", "assigned_date", "used", "con_date"))
 
@@ -326,7 +330,7 @@ def daily_activity(claims: DataFrame, redemptions: DataFrame, templates: DataFra
     r = redemptions.select("user_id", "template_id", utc_date(F.col("ts")).alias("day"),
                            F.lit(0).alias("_claim"), F.lit(0).alias("_grant"),
                            F.col("ok").cast("int").alias("_redeem"))
-    both = c.unionByName(r).join(t, "template_id")
+    both = spread_join(c.unionByName(r), t, ["template_id"], "user_id")
     return (both.groupBy("day", "merchant_id")
             .agg(F.sum("_claim").cast("long").alias("claims"), F.sum("_grant").cast("long").alias("grants"),
                  F.sum("_redeem").cast("long").alias("redemptions"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.timefmt import utc_date
 from quarry.operators.scan import last_before, prefix_sum
+from quarry.operators.skew import spread_join
 from quarry.plans.listings import listing_documents
 from quarry.session import job_folder, run_folder
 from quarry.sources.tables import read_table
@@ -45,12 +46,12 @@ def apply_status_changes(house: DataFrame, events: DataFrame) -> DataFrame:
           .select("event_id", "house_id", "ts", F.col("status").alias("to_status")))
     init = house.select(F.col("id").alias("house_id"), F.col("status").alias("_init"),
                         F.lit(True).alias("_known"))
-    ev = ev.join(init, "house_id", "left")
+    finals = (ev.filter(F.col("to_status").isin(*FINAL_STATUSES))
+              .groupBy("house_id").agg(F.min(F.struct("ts", "event_id", "to_status")).alias("_ff")))
+    ev = spread_join(ev, init.join(finals, "house_id", "left"), ["house_id"], "event_id", "left")
     valid = F.col("_known").isNotNull() & F.col("to_status").between(0, 3)
     ev = ev.withColumn("_valid", valid)
-    finals = (ev.filter(F.col("_valid") & F.col("to_status").isin(*FINAL_STATUSES))
-              .groupBy("house_id").agg(F.min(F.struct("ts", "event_id", "to_status")).alias("_ff")))
-    ev = last_before(ev.join(finals, "house_id", "left"), ["house_id"], _order(), utc_date(F.col("ts")),
+    ev = last_before(ev, ["house_id"], _order(), utc_date(F.col("ts")),
                      F.when(F.col("_valid"), F.col("to_status")), "_prev_to")
     after_final = F.col("_ff").isNotNull() & (F.struct("ts", "event_id") > F.struct("_ff.ts", "_ff.event_id"))
     init_final = F.col("_init").isin(*FINAL_STATUSES)
@@ -77,7 +78,7 @@ def index_messages(events: DataFrame, docs: DataFrame) -> DataFrame:
     msgs = (events.filter(F.col("kind").isin("index", "remove", "reindex"))
             .dropDuplicates(["event_id"]).select("event_id", "house_id", "kind", "retry", "ts"))
     has_doc = docs.select("house_id", F.lit(True).alias("_doc"))
-    msgs = msgs.join(has_doc, "house_id", "left")
+    msgs = spread_join(msgs, has_doc, ["house_id"], "event_id", "left")
     reason = (F.when(~F.col("kind").isin(*INDEX_KINDS), "unknown_kind")
               .when(F.col("house_id").isNull(), "missing_house")
               .when(F.coalesce(F.col("retry"), F.lit(0)) > MAX_RETRY, "too_many_retries")
@@ -108,9 +109,8 @@ def viewing_segments(house: DataFrame, events: DataFrame) -> tuple[DataFrame, Da
     """
     ev = (events.filter(F.col("kind").isin(*VIEW_KINDS) & F.col("user_id").isNotNull()
                         & F.col("house_id").isNotNull())
-          .dropDuplicates(["event_id"])
-          .join(house.select(F.col("id").alias("house_id")), "house_id", "left_semi")
-          .select("event_id", "house_id", "user_id", "kind", "ts", "order_time"))
+          .dropDuplicates(["event_id"]).select("event_id", "house_id", "user_id", "kind", "ts", "order_time"))
+    ev = spread_join(ev, house.select(F.col("id").alias("house_id")).distinct(), ["house_id"], "user_id")
     pair = ["house_id", "user_id"]
     ev = prefix_sum(ev, pair, _order(), utc_date(F.col("ts")),
                     F.when(F.col("kind") == "cancel", 1).otherwise(0), "seg")
@@ -148,7 +148,7 @@ def viewing_states(house: DataFrame, events: DataFrame) -> DataFrame:
     when it holds a subscribe) with the listing's total added views."""
     segs, last_seg = viewing_segments(house, events)
     final = segs.join(last_seg, ["house_id", "user_id", "seg"])
-    return (final.join(viewing_views(segs), "house_id")
+    return (spread_join(final, viewing_views(segs), ["house_id"], "user_id")
             .select("house_id", "user_id", F.col("status").cast("int"), "order_time", "last_update",
                     "views_added"))
 

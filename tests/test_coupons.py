@@ -133,3 +133,22 @@ def test_available_coupons_match_replay(spark, folder):
             if (u, key) not in granted:
                 want[(int(u), key)] = rem
     assert got == want
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_wallet_matches_joined_tables(spark, folder):
+    names = ["template_id", "title", "merchant_id"]
+    requests, merchants = (read_table(spark, folder, t) for t in ("pass_requests", "merchants"))
+    passes = requests.where("kind = 'claim'").selectExpr(
+        "request_id", "user_id", "template_id", "'t' AS token", "date'2026-11-01' AS assigned_date", "false AS used",
+        "CAST(null AS date) AS con_date")
+    keys = [r[0] for r in passes.select("template_id").distinct().orderBy("template_id").collect()]
+    ids = [r[0] for r in merchants.select("id").distinct().orderBy("id").collect()]
+    # Made-up templates: every fifth is unknown, every seventh has an unknown merchant.
+    made = [(k, f"title {n}", -1 if n % 7 == 0 else ids[n % len(ids)]) for n, k in enumerate(keys) if k and n % 5]
+    frame = spark.createDataFrame(made, "template_id string, title string, merchant_id long")
+    got = C.wallet(passes, frame, merchants).select("pass_request_id", "title", "merchant_name").toPandas()
+    want = passes.toPandas().merge(pd.DataFrame(made, columns=names), on="template_id").merge(
+        merchants.toPandas()[["id", "name"]], left_on="merchant_id", right_on="id")
+    assert len(want) and sorted(map(repr, got.itertuples(index=False, name=None))) == sorted(
+        map(repr, want[["request_id", "title", "name"]].itertuples(index=False, name=None)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ranges import range_join
 from quarry.operators.ranking import global_positions
 from quarry.operators.scan import keyed_positions, last_before, prefix_sum
-from quarry.operators.skew import salted_count, salted_distinct_count, skew_join
+from quarry.operators.skew import salted_count, salted_distinct_count, skew_join, spread_join
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,29 @@ def test_skew_join_matches_plain_join(spark, df, how):
     assert skewed == plain
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spread_join_matches_plain_join(spark, df, how):
+    other = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), ("zz", 4), (None, 5)], "k string, w int")
+    plain, spread = (sorted(map(tuple, d.select("id", "k", "w").collect()), key=repr)
+                     for d in (df.join(other, ["k"], how), spread_join(df, other, ["k"], "id", how)))
+    assert spread == plain
+
+
+def test_spread_join_deals_a_hot_key_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows, lookup = spark.range(4000).withColumn("k", F.lit(1)), spark.createDataFrame([(1, "x")], "k int, w string")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = spread_join(rows, lookup, ["k"], "id")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_range_join_matches_between(spark):
     rnd = random.Random(3)
     ranges, start = [], 0

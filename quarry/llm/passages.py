@@ -240,7 +240,7 @@ def _chains(batches: Iterator[pa.RecordBatch], fewest: int = MIN_SEEDS) -> Itera
         other = np.r_[True, (np.diff(doc) != 0) | (np.diff(key) != 0) | (np.diff(number) != 0)] if len(at) else at > 0
         new = other | np.r_[True, (np.diff(at - to) != 0) | (np.diff(at) > REACH)] if len(at) else other
         first = np.flatnonzero(new)
-        last = np.r_[first[1:], len(at)] - 1
+        last = np.r_[first[1:], len(at)][:len(first)] - 1
         length, seeds = at[last] + SEED_WORDS - at[first], last + 1 - first
         groups = np.flatnonzero(np.r_[other[first], True]) if len(first) else first
         ids, keys = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist()
@@ -314,9 +314,10 @@ def alike_parts(spots: np.ndarray) -> Iterator[np.ndarray]:
             left += [part[:i], part[j:]]
 
 
-def _passages(own: np.ndarray, first: np.ndarray, chain: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
+def _passages(own: np.ndarray, first: np.ndarray, chain: list[tuple[int, int, int]]) -> Iterator[tuple[np.ndarray, int, int]]:
     """Passages around one chain between two lists of words, in which its runs
-    (at, shift, length) lie."""
+    (at, shift, length) lie: the own words that are equal, and the span of words
+    opposite them."""
     # The word of the first list that each own word equals.
     partner = np.full(len(own), -1)
     for at, shift, length in chain:
@@ -330,8 +331,26 @@ def _passages(own: np.ndarray, first: np.ndarray, chain: list[tuple[int, int, in
     # Stretches without any match separate passages.
     for stretch in np.split(spots, np.flatnonzero(np.diff(spots) > REACH) + 1):
         for part in alike_parts(stretch):
-            a, b = int(part[0]), int(part[-1]) + 1
-            yield a, b, int(partner[part].min()), int(partner[part].max()) + 1, len(part) / (b - a)
+            yield part, int(partner[part].min()), int(partner[part].max()) + 1
+
+
+def merge_passages(found: list[tuple[np.ndarray, int, int]]) -> list[tuple[int, int, int, int, float]]:
+    """Join passages that overlap on both sides, as long as they stay alike
+    enough together: start, stop, copy start, copy stop and likeness of each.
+
+    Where a few words repeat again and again, each repeat leads to the first
+    one; together they are one long passage."""
+    out: list[list[int]] = []
+    for part, c, d in sorted(found, key=lambda p: (p[0][0], p[0][-1], *p[1:])):
+        a, b, equal = int(part[0]), int(part[-1]) + 1, len(part)
+        if out and a < out[-1][1] and c < out[-1][3] and out[-1][2] < d:
+            last = out[-1]
+            both, stop = last[4] + int((part >= last[1]).sum()), max(last[1], b)
+            if both >= MIN_LIKENESS * (stop - last[0]):
+                last[1:] = [stop, min(last[2], c), max(last[3], d), both]
+                continue
+        out.append([a, b, c, d, equal])
+    return [(a, b, c, d, equal / (b - a)) for a, b, c, d, equal in out]
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,14 +358,16 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, found = [], []
         for i, row in enumerate(batch.select(["start", "first_start", "runs", "words", "first_words"]).to_pylist()):
             own, first = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["first_words"], "<u4")
+            parts = []
             for _, runs_ in groupby(row["runs"], key=lambda r: r["chain"]):
                 chain = [(r["at"], r["shift"], r["length"]) for r in runs_]
                 start, stop, first_start, first_stop = _reach(chain)
                 near = [(at - start, shift + start - first_start, length) for at, shift, length in chain]
-                for a, b, c, d, likeness in _passages(own[start - row["start"]:stop - row["start"]],
-                                                      first[first_start - row["first_start"]:first_stop - row["first_start"]], near):
-                    rows.append(i)
-                    found.append((a + start, b + start, c + first_start, d + first_start, likeness))
+                parts += [(part + start, c + first_start, d + first_start) for part, c, d in _passages(
+                    own[start - row["start"]:stop - row["start"]], first[first_start - row["first_start"]:first_stop - row["first_start"]], near)]
+            merged = merge_passages(parts)
+            rows += [i] * len(merged)
+            found += merged
         taken = pa.array(rows, pa.int64())
         columns = list(zip(*found)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
@@ -364,7 +385,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ``stop`` (its words, the last excluded), ``copy_of`` (the earlier
     document), ``copy_start``, ``copy_stop`` and ``likeness`` (share of equal
     words, 0.8 or more). A passage with parts from several documents gives
-    several rows, which may overlap. Repeats within one document do not count.
+    several rows, which may overlap; overlapping parts from one place of one
+    document are one row. Repeats within one document do not count.
     Null and short texts have no passages; rows with equal id and text count
     as one document.
     """

@@ -1,8 +1,11 @@
 """Repeated passages planted in random texts."""
 
 import random
+from functools import partial
 
-from quarry.llm.passages import cut_repeated_passages, repeated_passages
+import pyarrow as pa
+
+from quarry.llm.passages import _chains, cut_repeated_passages, repeated_passages
 
 
 def test_planted_passages(spark):
@@ -98,3 +101,22 @@ def test_empty_texts_under_the_id_of_another(spark):
     left = cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["row"]["doc_id"], r.text and r.text.strip()) for r in left if r.text is not None) == sorted(
         [(1, passage), (2, own), (2, ""), (1, "")]) and len(left) == 5
+
+
+def test_matches_within_one_document_form_no_chain():
+    match = pa.struct([("at", pa.int32()), ("first_id", pa.int64()), ("first_key", pa.int64()), ("first_at", pa.int32())])
+    own = [{"at": i, "first_id": 7, "first_key": 0, "first_at": 0} for i in range(60)]
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([0]), pa.array([own], pa.list_(match))], ["doc_id", "text_key", "matches"])
+    for chains in (_chains, partial(_chains, fewest=2)):
+        assert [len(b) for b in chains(iter([batch]))] == [0]
+
+
+def test_words_repeated_again_and_again_are_one_passage(spark):
+    draw = random.Random(10)
+    texts = [" ".join([*(f"w{draw.randrange(10**6)}" for _ in range(40)), *["again", "and"] * 150]) for _ in range(4)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2, 3}
+    for doc in (1, 2, 3):
+        # One row for each of the places in the first text that it leads to.
+        own = [(r.start, r.stop, r.copy_of, r.likeness) for r in found if r.doc_id == doc]
+        assert (40, 340, 0, 1.0) in own and len(own) <= 3

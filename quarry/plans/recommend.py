@@ -1,13 +1,17 @@
 """Video recommendations from implicit visit counts by matrix factorisation.
 
 Interactions come from the visitor dimension (gap-free visitor ids), so the
-factorisation runs on Spark's ALS; unseen items are chosen from the model's
-own blocked top-k search, asked for enough candidates to survive removing
-what a visitor has already seen.
+factorisation runs on Spark's ALS. Groups of visitors then meet groups of items
+in cogrouped tasks, which leave out what a visitor has already seen before they
+choose the best, so only the wanted number of items per visitor leaves a task.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -17,6 +21,10 @@ from quarry.session import run_folder
 
 SEED = 42
 HOLD_OUT = 0.1
+# Rows of the factor tables that meet in one task.
+USER_GROUP, ITEM_GROUP = 4096, 50_000
+# Scores held at a time.
+SCORES = 1 << 22
 
 
 def video_interactions(visits: DataFrame) -> DataFrame:
@@ -39,18 +47,63 @@ def fit_als(interactions: DataFrame) -> ALSModel:
                                        F.col("cms_id").cast("int").alias("item"), "visits"))
 
 
+def best_unseen(users: np.ndarray, items: np.ndarray, seen: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``users`` and ``items`` (factors) of each user's ``k`` best items
+    without those in ``seen`` (rows of ``items``), and their scores. Earlier
+    items win ties."""
+    found = []
+    step = max(1, SCORES // max(1, len(items)))
+    for at in range(0, len(users), step):
+        part = users[at:at + step]
+        # Summed factor by factor, so that equal factors give equal scores.
+        total = np.zeros((len(part), len(items)))
+        for f in range(items.shape[1]):
+            total += part[:, f, None] * items[None, :, f]
+        scores = total.astype(np.float32)
+        for i, own in enumerate(seen[at:at + step]):
+            scores[i, own] = -np.inf
+        last = max(0, len(items) - k)
+        worst = np.partition(scores, last, axis=1)[:, last]
+        user, item = np.nonzero((scores >= worst[:, None]) & np.isfinite(scores))
+        score = scores[user, item]
+        order = np.lexsort((item, -score, user))
+        user, item, score = user[order], item[order], score[order]
+        place = np.arange(len(user)) - np.searchsorted(user, user)
+        found.append((user[place < k] + at, item[place < k], score[place < k]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
 def recommend_unseen(model: ALSModel, seen: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` items per user by score, excluding items the user has seen
-    (ties by item id). Each user gets ``k`` plus the largest number of
-    items any user has seen candidates, capped at the catalogue size."""
-    n_items = model.itemFactors.count()
-    max_seen = seen.groupBy("visitor_id").count().agg(F.max("count")).first()[0] or 0
-    want = int(min(n_items, k + max_seen))
-    recs = (model.recommendForAllUsers(want)
-            .select(F.col("user").cast("long").alias("visitor_id"), F.explode("recommendations").alias("r"))
-            .select("visitor_id", F.col("r.item").cast("long").alias("cms_id"),
-                    F.col("r.rating").cast("double").alias("score")))
-    fresh = recs.join(seen.select("visitor_id", "cms_id"), ["visitor_id", "cms_id"], "left_anti")
+    (ties by item id)."""
+    user_groups = max(1, math.ceil(model.userFactors.count() / USER_GROUP))
+    item_groups = max(1, math.ceil(model.itemFactors.count() / ITEM_GROUP))
+
+    def group(n: int):
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    own = seen.groupBy(F.col("visitor_id").cast("int").alias("id")).agg(F.collect_set(F.col("cms_id").cast("int")).alias("seen"))
+    users = model.userFactors.join(own, "id", "left").select(group(user_groups).alias("ug"), every(item_groups).alias("ig"), "id", "features", "seen")
+    items = model.itemFactors.select(every(user_groups).alias("ug"), group(item_groups).alias("ig"), "id", "features")
+
+    def best(u: pd.DataFrame, i: pd.DataFrame) -> pd.DataFrame:
+        if u.empty or i.empty:
+            return pd.DataFrame({"visitor_id": [], "cms_id": [], "score": []})
+        i = i.sort_values("id")
+        ids = i["id"].to_numpy()
+        rows = []
+        for own_ids in u["seen"]:
+            wanted = np.array([] if own_ids is None else own_ids, ids.dtype)
+            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+            rows.append(at[ids[at] == wanted])
+        user, item, score = best_unseen(np.vstack(u["features"]).astype(float), np.vstack(i["features"]).astype(float), rows, k)
+        return pd.DataFrame({"visitor_id": u["id"].to_numpy()[user], "cms_id": ids[item], "score": score})
+
+    fresh = (users.groupBy("ug", "ig").cogroup(items.groupBy("ug", "ig"))
+             .applyInPandas(best, "visitor_id long, cms_id long, score double"))
     top = top_k_per_group(fresh, ["visitor_id"], [F.desc("score"), F.asc("cms_id")], k)
     return top.select("visitor_id", F.col("rank").cast("int"), "cms_id", "score")
 

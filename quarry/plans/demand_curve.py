@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.ranking import global_positions
@@ -11,8 +13,10 @@ from quarry.plans.demand import SEED, component_model, forecast_frame, held_out,
 from quarry.sources.tables import read_table
 
 PARTS = ("casual", "registered")
-# Sizes are fitted side by side, since each alone leaves most executors idle.
-FITS_AT_ONCE = 3
+# Each task of a forest returns figures of every tree node, which costs more
+# than a small part of the rows does. So a fit gets few tasks, and all sizes are
+# fitted side by side.
+ROWS_PER_TASK = 200_000
 
 
 def fit_and_score(train: DataFrame, *scored: DataFrame) -> list[float | None]:
@@ -20,12 +24,16 @@ def fit_and_score(train: DataFrame, *scored: DataFrame) -> list[float | None]:
     its error (RMSLE) on each of ``scored``; null without rows to fit or
     score."""
     bins = target_bins(train)
-    models = []
-    for part in PARTS:
+
+    def fit(part: str) -> PipelineModel | None:
         rows = forecast_frame(train, bins).withColumn(f"log_{part}", F.log1p(F.col(part).cast("double"))).where(f"log_{part} is not null")
-        if rows.isEmpty():
-            return [None] * len(scored)
-        models.append(component_model(part).fit(rows))
+        tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+        return component_model(part).fit(rows.coalesce(tasks)) if tasks else None
+
+    with ThreadPoolExecutor(len(PARTS)) as pool:
+        models = list(pool.map(fit, PARTS))
+    if None in models:
+        return [None] * len(scored)
     errors = []
     for rows in scored:
         rows = forecast_frame(rows, bins)
@@ -56,7 +64,7 @@ def learning_curve(rentals: DataFrame, steps: int = 10, seed: int = SEED) -> Dat
         part = train.where(F.col("place") <= size).drop("place")
         return (100 * i // steps, size, *fit_and_score(part, part, test))
 
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(steps) as pool:
         found = list(pool.map(step, range(1, steps + 1)))
     train.unpersist()
     test.unpersist()

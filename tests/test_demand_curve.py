@@ -33,3 +33,21 @@ def test_nothing_to_fit_or_to_measure(spark):
              "humidity int, windspeed double, casual long, registered long, count long"
     empty = learning_curve(spark.createDataFrame([], schema), steps=2).collect()
     assert [tuple(r) for r in empty] == [(50, 0, None, None), (100, 0, None, None)]
+
+
+def test_a_small_set_is_fitted_in_one_task(spark, monkeypatch):
+    rentals = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "rental_hours.parquet")).repartition(6)
+    parts, model = [], demand_curve.component_model
+
+    class Watched:
+        def __init__(self, part):
+            self.model = model(part)
+
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return self.model.fit(rows)
+
+    monkeypatch.setattr(demand_curve, "component_model", Watched)
+    train = labelled(rentals)
+    assert demand_curve.fit_and_score(train, train)[0] is not None
+    assert parts == [1, 1]

@@ -22,9 +22,9 @@ PROGRESS = ("batch_id long, input_rows long, input_rows_per_second double, "
             "processed_rows_per_second double, trigger_ms long, add_batch_ms long")
 
 
-def click_stream(spark: SparkSession, folder: str) -> DataFrame:
+def click_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """The click topic as a stream of Kafka-shaped records."""
-    return stream_table_any(spark, folder, TOPIC)
+    return stream_table_any(spark, folder, TOPIC, files_per_trigger)
 
 
 def _deltas_job(spark: SparkSession, folder: str, job: str, aggregate) -> str:
@@ -121,7 +121,7 @@ def run_clicks_per_batch(spark: SparkSession, folder: str) -> DataFrame:
         (_per_batch(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}"))
 
-    run_until_caught_up(click_stream(spark, folder), write, f"{root}/checkpoint")
+    run_until_caught_up(click_stream(spark, folder, files_per_trigger=1), write, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/batches").select("batch_id", "records", "status_code", "count")
 
 
@@ -153,7 +153,7 @@ def run_stream_progress(spark: SparkSession, folder: str) -> DataFrame:
         count(batch, batch_id)
 
     spark.createDataFrame([], PROGRESS).write.parquet(f"{root}/progress")
-    store(run_until_caught_up(click_stream(spark, folder), write, f"{root}/checkpoint", name=root))
+    store(run_until_caught_up(click_stream(spark, folder, files_per_trigger=1), write, f"{root}/checkpoint", name=root))
     return spark.read.schema(PROGRESS).parquet(f"{root}/progress")
 
 

@@ -9,6 +9,8 @@ template takes a large share of all requests).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.timefmt import utc_date, utc_instant
@@ -19,6 +21,7 @@ from quarry.session import job_folder, run_folder
 from quarry.sources.tables import read_table
 
 UNLIMITED = -1
+PAIRS_PER_TASK = 1_000_000
 FEEDBACK_TYPES = ["pass", "app"]
 PHONE_PATTERN = r"^1[0-9]{10}$"
 
@@ -180,8 +183,8 @@ def available_coupons(requests: DataFrame, templates: DataFrame, claims: DataFra
 
     Users and templates meet on the day they are active and valid: every
     active user is offered every valid template, so the result has one row
-    per such pair by definition. The template side is the set valid on one
-    day; it is size-checked and broadcast, so the pairing needs no shuffle.
+    per such pair by definition. Users are dealt into groups, each with all
+    templates, so that no task forms many more than PAIRS_PER_TASK pairs.
     """
     at = utc_instant(as_of)
     day = utc_date(at)
@@ -195,7 +198,12 @@ def available_coupons(requests: DataFrame, templates: DataFrame, claims: DataFra
                                              F.col("limit") - F.coalesce(F.col("_g"), F.lit(0))))
              .filter((F.col("limit") == UNLIMITED) | (F.col("remaining") > 0))
              .select(day.alias("day"), "template_id", "merchant_id", "title", F.col("remaining").cast("long")))
-    pairs = users.join(broadcast_if_small(valid, 100_000), "day")
+    users, valid = users.checkpoint(), valid.checkpoint()
+    groups = max(1, math.ceil(users.count() * valid.count() / PAIRS_PER_TASK))
+    users = users.withColumn("_group", F.pmod(F.xxhash64("user_id"), F.lit(groups))).repartition(groups, "day", "_group")
+    every = valid.withColumn("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    # The number of groups is given, so Spark doesn't merge them for being small.
+    pairs = users.join(every.repartition(groups, "day", "_group"), ["day", "_group"])
     claimed = before.select("user_id", "template_id").distinct()
     return pairs.join(claimed, ["user_id", "template_id"], "left_anti").select(
         "user_id", "template_id", "merchant_id", "title", "remaining")

@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import coupons as C
 from quarry.sources.tables import read_table
@@ -152,3 +153,24 @@ def test_wallet_matches_joined_tables(spark, folder):
         merchants.toPandas()[["id", "name"]], left_on="merchant_id", right_on="id")
     assert len(want) and sorted(map(repr, got.itertuples(index=False, name=None))) == sorted(
         map(repr, want[["request_id", "title", "name"]].itertuples(index=False, name=None)))
+
+
+def test_pairs_are_formed_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(C, "PAIRS_PER_TASK", 500)
+    requests = spark.range(200).selectExpr("id AS user_id", "timestamp'2026-11-01 10:00:00' AS ts")
+    templates = spark.range(40).selectExpr("string(id) AS template_id", "id AS merchant_id", "'t' AS title", "-1L AS limit",
+                                           "date'2026-10-01' AS start", "date'2026-12-01' AS end")
+    claims = spark.createDataFrame([(0, "0", True)], "user_id long, template_id string, granted boolean").withColumn(
+        "ts", F.lit("2026-10-20 00:00:00").cast("timestamp"))
+    formed = []
+    join = type(requests).join
+
+    def watched(left, right, on=None, how=None):
+        if how == "left_anti":
+            formed.extend(r["count"] for r in left.groupBy(F.spark_partition_id()).count().collect())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(requests), "join", watched)
+    found = C.available_coupons(requests, templates, claims, "2026-11-01 00:00:00")
+    assert found.count() == found.distinct().count() == 200 * 40 - 1
+    assert sum(formed) == 8000 and max(formed) < 4000

@@ -9,7 +9,8 @@ from quarry.streaming import clicks, course_trends
 
 @pytest.mark.parametrize("job, run, table", [
     ("course_trends", course_trends.run_course_clicks_against_history, "live"),
-    ("referrer_clicks", clicks.run_referrer_clicks, "deltas")])
+    ("referrer_clicks", clicks.run_referrer_clicks, "deltas"),
+    ("course_clicks_sliding", clicks.run_course_clicks_sliding, "deltas")])
 def test_many_small_files_are_one_batch(spark, sf0001, tmp_path, job, run, table):
     feed = spark.read.parquet(f"{sf0001}/click_feed.parquet")
     feed.repartition(6).write.parquet(str(tmp_path / "click_feed.parquet"))

@@ -9,6 +9,9 @@ combination may keep of its tokens is the probability of its documents.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.storage import saved
@@ -48,13 +51,14 @@ def flattened_shares(tokens: dict[str, float], power: float) -> dict[str, float]
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float] | float], budget: float,
-                  text_column: str = "text", seed: int = 0) -> DataFrame:
+                  text_column: str = "text", seed: int = 0, tokens_column: str | None = None) -> DataFrame:
     """Choose documents so that the kept tokens follow ``targets``.
 
     ``targets`` names columns of ``docs`` and gives either the share of each
     value or the power for :func:`flattened_shares`; ``budget`` is the share of
     all tokens to keep. Values without a share are not kept, a null value
-    counts as "(none)". A token is a run of characters without white space.
+    counts as "(none)". A token is a run of characters without white space;
+    ``tokens_column`` names their number where it is known already.
 
     Returns ``row`` (a struct of the input's columns), ``n_tokens``,
     ``probability`` and ``chosen``. The choice depends on the row's values and
@@ -63,8 +67,9 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float] | float],
     """
     names = list(targets)
     values = [F.coalesce(F.col(n).cast("string"), F.lit(NO_VALUE)) for n in names]
+    counted = F.col(tokens_column) if tokens_column else F.regexp_count(text_column, F.lit(r"\S+"))
     rows = docs.select(F.struct("*").alias("row"), F.array(*values).alias("cell"),
-                       F.coalesce(F.regexp_count(text_column, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
+                       F.coalesce(counted, F.lit(0)).cast("long").alias("n_tokens"),
                        F.xxhash64(F.lit(seed), *docs.columns).alias("draw"))
     sums = saved(rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), "mixing_cells")
     found = sums.limit(MAX_CELLS + 1).collect()
@@ -90,23 +95,45 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float] | float],
         "row", "n_tokens", "probability", (uniform < F.col("probability")).alias("chosen"))
 
 
-def text_form(text: str = "text"):
-    """A coarse topic for corpora without topic labels: how a text is built."""
-    length = F.coalesce(F.length(text), F.lit(0))
-    lines = length - F.coalesce(F.length(F.replace(F.col(text), F.lit("\n"))), F.lit(0)) + 1
-    return (F.when(length < 300, "note").when(length / lines < 60, "list")
-            .when(length < 5000, "article").otherwise("long read"))
+# Topics are found in counts of words, each word hashed to one of these places.
+WORD_PLACES = 1024
+TOPICS = 16
 
 
-# Large sources shrink towards the others; languages and forms stay nearly as
+def with_topics(docs: DataFrame, text_column: str = "text", topics: int = TOPICS, seed: int = 0) -> DataFrame:
+    """``docs`` with a column ``topic``: documents that use similar words share one.
+
+    Word counts of whole texts are weighted by how rare the words are and
+    scaled to length one; k-means over all documents finds the topics. Words
+    are runs without white space, in lower case; ``n_words`` is their number,
+    and texts without any have no topic (null). Counting is the costly part,
+    so the documents are stored with their counts.
+    """
+    words = F.array_remove(F.split(F.lower(F.coalesce(text_column, F.lit(""))), r"\s+"), "")
+    counter = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_PLACES)
+    counted = saved(counter.transform(docs.withColumn("_words", words))
+                    .withColumn("n_words", F.size("_words")).drop("_words"), "word_counts")
+    with_words = counted.where("n_words > 0").select("_counts")
+    if with_words.isEmpty():
+        return counted.select(*docs.columns, "n_words", F.lit(None).cast("string").alias("topic"))
+    model = Pipeline(stages=[
+        IDF(inputCol="_counts", outputCol="_weighted"),
+        Normalizer(inputCol="_weighted", outputCol="_features"),
+        KMeans(k=topics, seed=seed, featuresCol="_features", predictionCol="_topic"),
+    ]).fit(with_words)
+    return model.transform(counted).select(
+        *docs.columns, "n_words", F.when(F.col("n_words") > 0, F.col("_topic").cast("string")).alias("topic"))
+
+
+# Large sources shrink towards the others; languages and topics stay nearly as
 # they are. Seven tenths of all tokens are kept.
-CORPUS_TARGETS = {"source": 0.5, "lang": 0.9, "form": 0.9}
+CORPUS_TARGETS = {"source": 0.5, "lang": 0.9, "topic": 0.9}
 CORPUS_BUDGET = 0.7
 
 
 def _mixed(docs: DataFrame) -> DataFrame:
-    packed = docs.select(F.struct("*").alias("doc"), "source", "lang", "text", text_form().alias("form"))
-    return mix_documents(packed, CORPUS_TARGETS, CORPUS_BUDGET)
+    packed = with_topics(docs).select(F.struct(*docs.columns).alias("doc"), "source", "lang", "topic", "n_words")
+    return mix_documents(packed, CORPUS_TARGETS, CORPUS_BUDGET, tokens_column="n_words")
 
 
 def choose_corpus(docs: DataFrame) -> DataFrame:
@@ -117,4 +144,4 @@ def choose_corpus(docs: DataFrame) -> DataFrame:
 def run_corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Probability and choice of every document for the corpus mix."""
     return _mixed(read_table(spark, folder, "documents")).select(
-        "row.doc.doc_id", "row.source", "row.lang", "row.form", "n_tokens", "probability", "chosen")
+        "row.doc.doc_id", "row.source", "row.lang", "row.topic", "n_tokens", "probability", "chosen")

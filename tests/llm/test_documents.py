@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.edit_embedding import fingerprints, likeness, near_copies
-from quarry.llm.mixing import mix_documents, rake
+from quarry.llm.mixing import mix_documents, rake, with_topics
 from quarry.llm.pages import extract_pages, main_text
 from quarry.llm.preferences import preference_rows
 from quarry.llm.sharding import kd_tree_shards
@@ -44,6 +44,19 @@ def test_sampled_tokens_follow_the_targets(spark):
     assert mixed.count() == 6000
 
 
+def test_topics_follow_the_words_of_a_text(spark):
+    # Texts of one length and form, about two subjects that are made up for the test.
+    boats = F.expr("array_join(transform(sequence(1, 30), i -> concat('boat', hash(id, i) & 15)), ' ')")
+    bread = F.expr("array_join(transform(sequence(1, 30), i -> concat('loaf', hash(id, i) & 15)), ' ')")
+    docs = spark.range(200).select("id", F.when(F.col("id") % 2 == 0, boats).otherwise(bread).alias("text"))
+    rows = with_topics(docs.union(spark.sql("select -1, null union all select -2, ' '")), topics=2).collect()
+    even, odd = ({r.topic for r in rows if r.id >= 0 and r.id % 2 == side} for side in (0, 1))
+    assert len(rows) == 202 and len(even) == len(odd) == 1 and even != odd
+    assert {(r.topic, r.n_words) for r in rows if r.id < 0} == {(None, 0)}
+    assert {r.n_words for r in rows if r.id >= 0} == {30}
+    assert with_topics(docs.limit(0)).count() == 0
+
+
 def test_preference_rows(spark):
     # Conversations are made up for the test.
     schema = "conv_id long, turn long, role string, text string, prompt int"

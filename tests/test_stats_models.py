@@ -9,6 +9,8 @@ import struct
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from quarry.plans import demand as D
@@ -154,3 +156,16 @@ def test_ridge_path_starts_at_least_squares(spark, sf001):
     ridge = got[(got.penalty == "ridge") & (got.term != "(Intercept)")]
     norms = ridge.groupby("alpha").coefficient.apply(lambda c: float((c ** 2).sum())).sort_index().to_numpy()
     assert (np.diff(norms) <= 1e-9).all()
+
+
+def test_accuracy_of_a_long_fit_after_few_rounds(spark):
+    """The first trees of a long fit score as a shorter fit does."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 3))
+    y = (x[:, 0] * x[:, 1] + rng.normal(scale=0.5, size=400) > 0).astype(float)
+    rows = spark.createDataFrame([(float(b), Vectors.dense(a)) for a, b in zip(x, y)], ["label", "features"]).cache()
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=3, stepSize=0.1, seed=1)
+    rounds = [1, 4, 8]
+    shorter = [P.accuracy(gbt.copy({gbt.maxIter: n}).fit(rows).transform(rows)) for n in rounds]
+    got = P.staged_accuracy(gbt.copy({gbt.maxIter: 8}).fit(rows), rows, rounds)
+    assert np.allclose(got, shorter, rtol=0, atol=1e-12) and len(set(got)) > 1

@@ -27,8 +27,8 @@ from quarry.sources.tables import read_table
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _NONE = np.iinfo(np.int64).max
-# Words whose pieces a Python worker remembers; beyond it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Words whose pieces a task remembers; beyond it starts afresh.
+REMEMBERED_WORDS = 500_000
 # Words of more characters merge in many places per round.
 LONG_WORD = 128
 
@@ -258,6 +258,8 @@ def _coder(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
                  pa.array([pieces.decode(i) for i in ids])], ["row", "n_tokens", "token_ids", "decoded"])
+        # The Python worker lives on and may run other jobs' tasks next.
+        pieces.known.clear()
     return run
 
 

@@ -30,6 +30,9 @@ _BREAKS[[b for b in range(128) if not chr(b).isalnum()]] = True
 # feature counts once in a sentence.
 _BEGINNINGS = (5, 6, 7)
 _CELLS = 1 << 20
+# Texts are scored in slices of about this many bytes. The arrays of a slice
+# take some seventy times as much, in each of an executor's Python workers.
+SCORED_BYTES = 1 << 18
 
 
 @dataclass
@@ -145,7 +148,7 @@ def _scorer(cells: np.ndarray, values: np.ndarray, bias: float) -> Callable[[Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(_CELLS, np.float32)
         weights[cells] = values
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SCORED_BYTES):
             texts = batch.column("text")
             found = _sentences(texts)
             word, column = np.nonzero(weights[found.features])

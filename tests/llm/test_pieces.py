@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
-from quarry.llm.pieces import PieceModel, default_model, encode_documents
+from quarry.llm.pieces import PieceModel, _coder, _loaded, default_model, encode_documents
 
 
 def odd_texts():
@@ -65,3 +66,11 @@ def test_rows_keep_their_columns(spark):
     assert rows[5]["decoded"] == "Hello there" and rows[5]["n_tokens"] == len(rows[5]["token_ids"]) // 4
     assert (rows[6]["decoded"], rows[6]["n_tokens"]) == ("", 2)
     assert encode_documents(docs.limit(0)).count() == 0
+
+
+def test_a_task_leaves_no_words_in_memory():
+    with open(default_model(), "rb") as file:
+        model = file.read()
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a few words"])], ["row", "text"])
+    assert sum(part.num_rows for part in _coder(model)(iter([batch]))) == 1
+    assert not _loaded(model).known

@@ -1,10 +1,13 @@
 """Toxicity scores on labels the model has not seen, and odd rows."""
 
 import os
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quarry.llm.toxicity import drop_toxic, run_toxicity_scores
+from quarry.llm.toxicity import _scorer, drop_toxic, run_toxicity_scores
 
 
 def test_held_out_accuracy(spark):
@@ -25,3 +28,15 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {*range(0, 60, 2), 90, 91}
     assert drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_memory_of_a_task_stays_small():
+    texts = pa.array(["some words of a sentence. " * 40] * 4000)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), texts], ["row", "text"])
+    score = _scorer(np.arange(1 << 20), np.full(1 << 20, 0.01, np.float32), -3.0)
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in score(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 4000
+    assert peak < 64 << 20

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ranges import range_join
 from quarry.operators.ranking import global_positions
 from quarry.operators.scan import keyed_positions, last_before, prefix_sum
+from quarry.operators.sizing import spread_for_fitting
 from quarry.operators.skew import salted_count, salted_distinct_count, skew_join, spread_join
 
 
@@ -108,3 +109,12 @@ def test_range_join_matches_between(spark):
     for pid, n in points:
         want[pid] = next((rid for rid, lo, hi in ranges if n is not None and lo <= n <= hi), None)
     assert got == want
+
+
+def test_rows_per_fitting_task_are_bounded(spark):
+    counted = spark.range(20_000).groupBy("id").count()
+    merged = [n for n in counted.rdd.glom().map(len).collect() if n]
+    spread = spread_for_fitting(counted, 20_000, "id", rows_per_task=1_000)
+    sizes = spread.rdd.glom().map(len).collect()
+    assert max(merged) > 2_000 and max(sizes) < 1_300 and sum(sizes) == 20_000
+    assert spread_for_fitting(counted, 1_000, "id", rows_per_task=1_000) is counted
